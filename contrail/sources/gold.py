@@ -74,8 +74,9 @@ class GoldTable:
         return True
 
     def _write(self, rows: DataFrame, mode: str) -> None:
-        ordered = rows.select(*TYPED_FLIGHT.fieldNames())
-        ordered.write.mode(mode).partitionBy(*PARTITION_COLUMNS).parquet(self.path)
+        clustered(rows.select(*TYPED_FLIGHT.fieldNames())).write.mode(mode).partitionBy(
+            *PARTITION_COLUMNS
+        ).parquet(self.path)
 
     def mark(self):
         """The latest flight date in the table (None when absent or empty).
@@ -112,7 +113,7 @@ class GoldTable:
 
     def refresh(self, batch: DataFrame) -> None:
         """Replace every date partition the batch touches; leave all others unchanged."""
-        ordered = batch.select(*TYPED_FLIGHT.fieldNames())
+        ordered = clustered(batch.select(*TYPED_FLIGHT.fieldNames()))
         (
             ordered.write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
@@ -146,6 +147,16 @@ class GoldTable:
         return self.spark.sql(query, args=args)
 
 
+def clustered(rows: DataFrame, columns: list[str] = PARTITION_COLUMNS) -> DataFrame:
+    """Group rows of the same partition into few tasks before a partitioned write.
+
+    The rebalance hint shuffles by the partition columns and lets adaptive
+    execution split a day that holds a large share of the rows into several
+    tasks and merge small days, so files are neither tiny nor one per day.
+    """
+    return rows.hint("rebalance", *columns)
+
+
 def partition_date():
     """The date of a row's partition, usable as a partition filter."""
     return F.make_date("year", "month", "day")
