@@ -196,3 +196,13 @@ def test_union_keeps_both_copies(spark):
     old = flatten.typed_from_gold_text(text.withColumn("dept_airport_delay", F.lit("5.0")))
     both = old.unionByName(new)
     assert both.count() == 2 and both.distinct().count() == 1
+
+
+def test_scores_kept_apart_join_back_to_their_own_rows(spark):
+    from contrail.operators.forecast import attach_scores
+
+    rows = spark.range(500).select(F.col("id").alias("msg_id"), (F.col("id") % 7).cast("int").alias("record_pos"))
+    scores = rows.select("msg_id", "record_pos", (F.col("msg_id") * 10 + F.col("record_pos")).alias("score"))
+    joined = attach_scores(rows.repartition(3), scores.repartition(13, "record_pos"))
+    got = joined.collect()
+    assert len(got) == 500 and all(r.score == r.msg_id * 10 + r.record_pos for r in got)
