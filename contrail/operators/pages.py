@@ -143,43 +143,54 @@ def first_copies(messages: DataFrame) -> DataFrame:
     return messages.join(kept, "msg_id", "left_semi")
 
 
-def history_pages(records: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
-    """``flight_date, page_offset, value``: bronze records served as history pages.
-
-    Records are grouped by ``flight_date`` text (null is one group) and
-    ordered by ``(landed_file, file_pos)``; page ``k`` holds positions
-    ``k*limit`` to ``k*limit + limit - 1``.
-
-    A record's position is its file's start within the day plus its rank in
-    the file.  File starts come from a running sum over per-(day, file)
-    counts, so no window ever holds a whole day of records; only the final
-    grouping collects rows, at most ``limit`` per page.
+def paginate(
+    rows: DataFrame,
+    group: str,
+    chunk: str,
+    order: str,
+    item: Column,
+    limit: int,
+) -> DataFrame:
+    """``group, page_offset, total, items``: rows of each group cut into pages of ``limit``.
+
+    Within a group rows are ordered by ``(chunk, order)``; page ``k`` holds
+    positions ``k*limit`` to ``k*limit + limit - 1``, and ``items`` is the
+    page's ``item`` values in order.  ``chunk`` must split a group into
+    bounded pieces (a landed file, a message): a row's position is its
+    chunk's start within the group, from a running sum over per-chunk
+    counts, plus its rank in the chunk.  So no window ever holds a whole
+    group, however large, and only the final grouping collects rows, at most
+    ``limit`` per page.  A null group is one group.
     """
-    members = F.struct(*[F.col(m) for m in RECORD_MEMBERS])
-    rows = records.select("flight_date", "landed_file", "file_pos", members.alias("record"))
-    per_file = rows.groupBy("flight_date", "landed_file").agg(F.count(F.lit(1)).alias("n"))
-    by_day = Window.partitionBy("flight_date").orderBy("landed_file").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
+    keyed = rows.select(F.col(group).alias("g"), F.col(chunk).alias("c"), F.col(order).alias("o"), item.alias("item"))
+    per_chunk = keyed.groupBy("g", "c").agg(F.count(F.lit(1)).alias("n"))
+    running = Window.partitionBy("g").orderBy("c").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = per_chunk.select(
+        F.col("g").alias("s_g"),
+        F.col("c").alias("s_c"),
+        (F.sum("n").over(running) - F.col("n")).alias("start"),
+        F.sum("n").over(Window.partitionBy("g")).alias("total"),
     )
-    whole_day = Window.partitionBy("flight_date")
-    starts = per_file.select(
-        F.col("flight_date").alias("f_date"),
-        F.col("landed_file").alias("f_file"),
-        (F.sum("n").over(by_day) - F.col("n")).alias("start"),
-        F.sum("n").over(whole_day).alias("total"),
-    )
-    in_file = Window.partitionBy("flight_date", "landed_file").orderBy("file_pos")
-    ranked = rows.withColumn("rank", F.row_number().over(in_file) - 1)
+    ranked = keyed.withColumn("rank", F.row_number().over(Window.partitionBy("g", "c").orderBy("o")) - 1)
     placed = ranked.join(
-        starts,
-        ranked["flight_date"].eqNullSafe(starts["f_date"])
-        & (ranked["landed_file"] == starts["f_file"]),
+        starts, ranked["g"].eqNullSafe(starts["s_g"]) & ranked["c"].eqNullSafe(starts["s_c"])
     ).withColumn("pos", F.col("start") + F.col("rank"))
-    paged = placed.withColumn("page_offset", F.floor(F.col("pos") / limit) * limit)
-    pages = paged.groupBy("flight_date", "page_offset").agg(
+    paged = placed.withColumn("page_offset", (F.floor(F.col("pos") / limit) * limit).cast("bigint"))
+    return paged.groupBy(F.col("g").alias(group), "page_offset").agg(
         F.first("total").alias("total"),
-        F.sort_array(F.collect_list(F.struct("pos", "record"))).alias("items"),
+        F.transform(F.sort_array(F.collect_list(F.struct("pos", "item"))), lambda it: it["item"]).alias("items"),
     )
+
+
+def history_pages(records: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFrame:
+    """``flight_date, page_offset, value``: bronze records served as history pages.
+
+    Records are grouped by ``flight_date`` text (null is one group) and
+    ordered by ``(landed_file, file_pos)``; each page is a JSON envelope with
+    pagination and the page's records as nested objects.
+    """
+    members = F.struct(*[F.col(m) for m in RECORD_MEMBERS])
+    pages = paginate(records, "flight_date", "landed_file", "file_pos", members, limit)
     envelope = F.struct(
         F.struct(
             F.lit(limit).cast("bigint").alias("limit"),
@@ -187,10 +198,6 @@ def history_pages(records: DataFrame, limit: int = DEFAULT_PAGE_LIMIT) -> DataFr
             F.size("items").cast("bigint").alias("count"),
             F.col("total").alias("total"),
         ).alias("pagination"),
-        F.transform("items", lambda it: it["record"]).alias("data"),
-    )
-    return pages.select(
-        "flight_date",
-        F.col("page_offset").cast("bigint").alias("page_offset"),
-        F.to_json(envelope).alias("value"),
+        F.col("items").alias("data"),
     )
+    return pages.select("flight_date", "page_offset", F.to_json(envelope).alias("value"))

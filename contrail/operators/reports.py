@@ -8,7 +8,7 @@ subquery, planned and run once by Spark, never a join or a driver loop.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from contrail.functions.delays import delay_hours, delay_label, delay_minutes
@@ -49,8 +49,7 @@ def mark_of(gold: DataFrame):
 def distinct_flight_dates(records: DataFrame) -> DataFrame:
     """``flight_date, records, is_earliest`` for every parseable date of a batch.
 
-    The earliest-date window runs over the per-date counts, one row per
-    distinct date, not over the records.
+    The earliest date is a scalar subquery over the per-date counts.
     """
     d = flight_date_of("flight_date")
     per_day = (
@@ -58,7 +57,7 @@ def distinct_flight_dates(records: DataFrame) -> DataFrame:
         .groupBy(d.alias("flight_date"))
         .agg(F.count(F.lit(1)).alias("records"))
     )
-    first = F.min("flight_date").over(Window.partitionBy())
+    first = per_day.select(F.min("flight_date")).scalar()
     return per_day.withColumn("is_earliest", F.col("flight_date") == first)
 
 
