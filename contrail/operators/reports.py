@@ -110,9 +110,17 @@ def delay_percentiles(gold: DataFrame, accuracy: int = 10000) -> DataFrame:
     )
 
 
-def distinct_aircraft(records: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """``airline_iata, flight_date, records, aircraft``: HyperLogLog++ distinct registrations
-    per airline and day, exact record counts."""
+def distinct_aircraft(records: DataFrame) -> DataFrame:
+    """``airline_iata, flight_date, records, aircraft``: distinct registrations and records
+    per airline and day.
+
+    A HyperLogLog sketch undercounts small groups whenever two registrations
+    share a register, which a fleet panel of small carriers notices.  The
+    distinct count here is exact and still scales: Spark aggregates it in two
+    phases, first by (airline, day, registration) with a map-side combine,
+    shuffling by the registration as well, so a busy airline-day spreads over
+    many tasks; distinct triples are far fewer than records.
+    """
     reg = F.col("aircraft.registration")
     airline = F.col("airline.iata")
     d = flight_date_of("flight_date")
@@ -121,7 +129,7 @@ def distinct_aircraft(records: DataFrame, rsd: float = 0.01) -> DataFrame:
         .groupBy(airline.alias("airline_iata"), d.alias("flight_date"))
         .agg(
             F.count(F.lit(1)).alias("records"),
-            F.approx_count_distinct(reg, rsd).alias("aircraft"),
+            F.count_distinct(reg).alias("aircraft"),
         )
     )
 
