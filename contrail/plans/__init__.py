@@ -8,8 +8,8 @@ files in a new run folder under the cluster's shared checkpoint folder
 """
 
 
-def reference_sql() -> dict[str, str]:
-    """Reference SQL of the queries that have one, by query name.
+def expected_sql() -> dict[str, str]:
+    """Expected SQL of the queries that have one, by query name.
 
     Each ``<query>.sql`` file beside these modules states in DuckDB SQL, over
     the tables registered as views under their names, what the query returns;
