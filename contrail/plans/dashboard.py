@@ -9,6 +9,7 @@ from contrail.functions.zones import INVALID_ZONE_TEXT, with_local_time
 from contrail.operators import dashboard, reports
 from contrail.session import use_utc
 from contrail.sources.catalog import read_table
+from contrail.sources.gold import GoldTable
 from contrail.sources.legacy import read_country_stats
 
 # The instant the dashboard's "last day" is measured from.
@@ -26,6 +27,21 @@ def busiest_departure_cities(
     return dashboard.busiest_cities(dashboard.departures_by_city(gold, as_of), k)
 
 
+def busiest_departure_cities_in_gold(
+    spark: SparkSession, gold_path: str, as_of: str = DASHBOARD_AS_OF, k: int = 10
+) -> DataFrame:
+    """The busiest departure cities over the typed gold table at ``gold_path``.
+
+    The departure time is a stored TIMESTAMP there, so the lower bound is
+    pushed into the Parquet scan and row groups outside the window are
+    skipped by their statistics.
+    """
+    use_utc(spark)
+    gold = GoldTable(spark, gold_path).read()
+    by_city = dashboard.departures_by_city(gold, as_of, scheduled=F.col("dept_scheduled"))
+    return dashboard.busiest_cities(by_city, k)
+
+
 def departures_by_city(spark: SparkSession, root: str, as_of: str = DASHBOARD_AS_OF) -> DataFrame:
     """Recent scheduled departures per departure city."""
     use_utc(spark)

@@ -83,3 +83,16 @@ def test_prediction_partitions_replace_only_their_date(spark, work):
     write_predictions(make(a, 3.0, 1), path)
     got = sorted((r.target_date, r.score) for r in spark.read.parquet(path).collect())
     assert got == [(a, 3.0), (b, 2.0), (b, 2.0)]
+
+
+def test_dashboard_over_typed_gold_pushes_the_time_bound(spark, sf001, work):
+    from contrail.plans import dashboard
+    from contrail.plans.ingest import _gold_from_loaded
+
+    _gold_from_loaded(spark, sf001, work)
+    typed = dashboard.busiest_departure_cities_in_gold(spark, f"{work}/gold")
+    text = dashboard.busiest_departure_cities(spark, sf001)
+    assert sorted(map(tuple, typed.collect())) == sorted(map(tuple, text.collect()))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = typed._jdf.queryExecution().executedPlan().toString()
+    assert "GreaterThanOrEqual(dept_scheduled" in plan and "TakeOrderedAndProject" in plan
