@@ -25,8 +25,21 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
+def _conf(spark: SparkSession, key: str) -> str | None:
+    try:
+        value = spark.conf.get(key, None)
+    except Exception:
+        value = None
+    if value:
+        return value
+    try:
+        return spark.sparkContext.getConf().get(key, None)
+    except Exception:
+        return None
+
+
 def _is_local(spark: SparkSession) -> bool:
-    return spark.sparkContext.master.startswith("local")
+    return (_conf(spark, "spark.master") or "local").startswith("local")
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -37,15 +50,13 @@ def shared_dir(spark: SparkSession) -> str:
     A cluster session without it is an error: executors cannot share a
     machine-local folder.
     """
-    configured = spark.sparkContext.getConf().get(CHECKPOINT_DIR_KEY, None)
-    if not configured:
-        try:
-            configured = spark.conf.get(CHECKPOINT_DIR_KEY)
-        except Exception:
-            configured = None
+    configured = _conf(spark, CHECKPOINT_DIR_KEY)
     if configured:
         return configured.rstrip("/")
-    checkpoint = spark.sparkContext.getCheckpointDir()
+    try:
+        checkpoint = spark.sparkContext.getCheckpointDir()
+    except Exception:
+        checkpoint = None
     if checkpoint:
         return os.path.dirname(checkpoint.rstrip("/"))
     if not _is_local(spark):
@@ -53,7 +64,10 @@ def shared_dir(spark: SparkSession) -> str:
             f"{CHECKPOINT_DIR_KEY} is not set; jobs need a folder every executor can reach"
         )
     folder = tempfile.mkdtemp(prefix="contrail-")
-    spark.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
+    try:
+        spark.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
+    except Exception:
+        pass
     spark.conf.set(CHECKPOINT_DIR_KEY, folder)
     return folder
 
