@@ -25,3 +25,23 @@ def test_weekly_retrain_laws_and_reloaded_model(spark, sf0001, work):
     assert len(values) == rows.count() and all(v is not None and math.isfinite(v) for v in values)
     for name in ("model_features", "model_features_cleaned", "model_features_time", "model_features_sampled", "metrics"):
         assert spark.read.parquet(f"{work}/{name}").columns
+
+
+def test_silver_rerun_adds_no_rows(spark, sf0001, work):
+    from contrail.plans import ingest
+
+    first = ingest.silver_flatten_history(spark, sf0001, work_dir=work).count()
+    second = ingest.silver_flatten_history(spark, sf0001, work_dir=work).count()
+    assert first == second > 0
+    assert ingest.quarantine_bad_records(spark, sf0001, work_dir=work).count() >= 0
+
+
+def test_daily_history_load_rerun_appends_nothing(spark, sf0001, work):
+    from contrail.plans import ingest
+
+    appended = ingest.daily_history_load(spark, sf0001, work_dir=work)
+    n = appended.count()
+    assert n > 0
+    gold_rows = spark.read.parquet(f"{work}/gold").count()
+    assert ingest.daily_history_load(spark, sf0001, work_dir=work).count() == 0
+    assert spark.read.parquet(f"{work}/gold").count() == gold_rows
