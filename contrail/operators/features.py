@@ -154,3 +154,46 @@ def route_rolling_delay(typed_gold: DataFrame, days_back: int = 7, gap_days: int
         n.alias("rolling_flights"),
         F.when(n > 0, total / n).alias("rolling_mean_delay"),
     )
+
+
+ROUTE_KEYS = ["dep_airport", "arr_airport", "flight_date"]
+
+
+def route_delay_windows(typed_gold: DataFrame, days_back: int = 7, gap_days: int = 9) -> DataFrame:
+    """Per route and day: the lag and the rolling delay features, from one window pass."""
+    days = route_days(typed_gold)
+    lag_w = _route_window().rangeBetween(Window.unboundedPreceding, -gap_days)
+    roll_w = _route_window().rangeBetween(-(gap_days + days_back - 1), -gap_days)
+    counted = F.when(
+        F.col("delay_n") > 0,
+        F.struct(F.col("day_no"), (F.col("delay_sum") / F.col("delay_n")).alias("mean")),
+    )
+    n = F.coalesce(F.sum("delay_n").over(roll_w), F.lit(0))
+    return days.select(
+        *ROUTE_KEYS,
+        F.max(counted).over(lag_w)["mean"].alias("lag_mean_delay"),
+        n.alias("rolling_flights"),
+        F.when(n > 0, F.sum("delay_sum").over(roll_w) / n).alias("rolling_mean_delay"),
+    )
+
+
+def route_delay_features(typed_gold: DataFrame, days_back: int = 7, gap_days: int = 9) -> DataFrame:
+    """Labelled flights with their route's lag and rolling delay features.
+
+    The features are one row per route and day, so the join matches each
+    flight to one row; adaptive execution picks broadcast or sort-merge from
+    the measured size and splits a skewed route-day.
+    """
+    rows = typed_gold.where(
+        F.col("arr_delay").isNotNull()
+        & F.col("dept_airport_iata").isNotNull()
+        & F.col("arr_airport_iata").isNotNull()
+        & F.col("flight_date").isNotNull()
+    ).select(
+        F.col("dept_airport_iata").alias("dep_airport"),
+        F.col("arr_airport_iata").alias("arr_airport"),
+        "flight_date",
+        "flight_number",
+        "arr_delay",
+    )
+    return rows.join(route_delay_windows(typed_gold, days_back, gap_days), ROUTE_KEYS, "left")

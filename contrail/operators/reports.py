@@ -177,3 +177,44 @@ def naive_delay_metrics(gold: DataFrame) -> DataFrame:
         finite_double("arr_delay").alias("label"),
     ).where(F.col("prediction").isNotNull() & F.col("label").isNotNull())
     return error_metrics(pairs, "label", "prediction").select("n", "rmse", "mae", "r2")
+
+
+def operated_flights(records: DataFrame) -> DataFrame:
+    """``flight_date, operator_iata, records, marketing_records, operated_flights`` per day.
+
+    A codeshare copy names its operator in ``flight.codeshared``; it is
+    counted under that operator and its flight number, so each physical
+    flight counts once however many carriers sell it.  Distinct flight
+    numbers are counted exactly with a two-phase aggregate.
+    """
+    d = flight_date_of("flight_date")
+    cs = F.col("flight.codeshared")
+    shared = cs.isNotNull()
+    operator = F.when(shared, cs["airline_iata"]).otherwise(F.col("airline.iata"))
+    number = F.when(shared, cs["flight_number"]).otherwise(F.col("flight.number"))
+    return (
+        records.where(d.isNotNull() & operator.isNotNull())
+        .groupBy(d.alias("flight_date"), operator.alias("operator_iata"))
+        .agg(
+            F.count(F.lit(1)).alias("records"),
+            F.count_if(shared).alias("marketing_records"),
+            F.count_distinct(number).alias("operated_flights"),
+        )
+    )
+
+
+def on_time_performance(typed_gold: DataFrame, on_time_minutes: float = 15.0) -> DataFrame:
+    """``airline, year, month, flights, mean_arr_delay, on_time_share`` of labelled gold rows.
+
+    A flight is on time when it arrives at most ``on_time_minutes`` late.
+    """
+    delay = F.col("arr_delay")
+    return (
+        typed_gold.where(delay.isNotNull() & F.col("airline_name").isNotNull() & F.col("flight_date").isNotNull())
+        .groupBy(F.col("airline_name").alias("airline"), "year", "month")
+        .agg(
+            F.count(F.lit(1)).alias("flights"),
+            F.avg(delay).alias("mean_arr_delay"),
+            F.avg(F.when(delay <= on_time_minutes, 1.0).otherwise(0.0)).alias("on_time_share"),
+        )
+    )

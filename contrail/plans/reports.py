@@ -122,3 +122,14 @@ def clock_string_hour(spark: SparkSession, root: str) -> DataFrame:
         clock_text_hour(arr).alias("arr_hour"),
     )
 
+
+
+def operated_flights(spark: SparkSession, root: str) -> DataFrame:
+    """Flights per day and operating carrier with codeshare copies folded into the operator."""
+    return reports.operated_flights(read_table(spark, root, "flight_records"))
+
+
+def on_time_performance(spark: SparkSession, root: str) -> DataFrame:
+    """Per airline and month of gold: labelled flights, mean delay and on-time share."""
+    use_utc(spark)
+    return reports.on_time_performance(flatten.typed_from_gold_text(read_table(spark, root, "loaded_flights")))

@@ -182,3 +182,10 @@ def route_rolling_delay(spark: SparkSession, root: str, days_back: int = 7, gap_
     use_utc(spark)
     typed = typed_from_gold_text(read_table(spark, root, "loaded_flights"))
     return features.route_rolling_delay(typed, days_back, gap_days)
+
+
+def route_delay_features(spark: SparkSession, root: str, days_back: int = 7, gap_days: int = 9) -> DataFrame:
+    """Labelled gold flights with their route's lag and rolling delay features attached."""
+    use_utc(spark)
+    typed = typed_from_gold_text(read_table(spark, root, "loaded_flights"))
+    return features.route_delay_features(typed, days_back, gap_days)

@@ -206,3 +206,25 @@ def test_scores_kept_apart_join_back_to_their_own_rows(spark):
     joined = attach_scores(rows.repartition(3), scores.repartition(13, "record_pos"))
     got = joined.collect()
     assert len(got) == 500 and all(r.score == r.msg_id * 10 + r.record_pos for r in got)
+
+
+def test_nested_object_in_a_text_leaf_becomes_json_text(spark):
+    rec = flight()
+    rec["departure"]["gate"] = {"a": 1}
+    value = json.dumps({"data": [rec]})
+    nested = pages.nested_records(pages.history_records(messages(spark, [value])), keep=["msg_id"])
+    row = flatten.flatten_flights(nested, keys=["msg_id"]).first()
+    assert row.dept_airport_gate == '{"a":1}' and row.dept_airport_delay == "5"
+
+
+def test_schedule_features_with_null_objects(spark):
+    from contrail.operators.features import schedule_features
+
+    values = ['[{"departure": null, "arrival": {"iataCode": "CBK", "scheduledTime": "25:40"}, "airline": null, "extra": 1},'
+              ' {"departure": {"iataCode": "JFK", "scheduledTime": "0730"}, "airline": {"name": "Air X"}}]']
+    rows = schedule_features(pages.schedule_records(messages(spark, values)), "2026-02-01").collect()
+    got = {r.record_pos: (r.airline, r.dep_airport, r.arr_airport, r.dep_hour, r.arr_hour, r.month, r.day, r.target_date) for r in rows}
+    assert got == {
+        0: (None, None, "CBK", None, 25, 2, 9, dt.date(2026, 2, 9)),
+        1: ("Air X", "JFK", None, 730, None, 2, 9, dt.date(2026, 2, 9)),
+    }
