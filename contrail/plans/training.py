@@ -116,6 +116,39 @@ def feature_encoding_fit(spark: SparkSession, root: str, work_dir: str | None =
     return snap
 
 
+_TRAINED_MODELS: dict[tuple, str] = {}
+
+
+def training_fingerprint(rows: DataFrame) -> tuple[int, int]:
+    """Row count and a hash sum of ``rows``: equal only for the same training input."""
+    h = F.pmod(F.xxhash64(*[F.col(c) for c in sorted(rows.columns)]), F.lit(2**31))
+    count, total = rows.agg(F.count(F.lit(1)), F.sum(h)).first()
+    return int(count), int(total or 0)
+
+
+def _model_key(spark: SparkSession, rows: DataFrame, settings: model.BoosterSettings) -> tuple:
+    return (spark.sparkContext.applicationId, settings, training_fingerprint(rows))
+
+
+def trained_model(spark: SparkSession, root: str, work_dir: str,
+                  settings: model.BoosterSettings = model.BoosterSettings()):
+    """The delay model trained on all labelled rows of ``root``.
+
+    A model this session already trained on the very same rows is reused;
+    otherwise ``delay_model_training`` trains one under ``work_dir``.
+    """
+    use_utc(spark)
+    key = _model_key(spark, _time_rows(spark, root), settings)
+    path = _TRAINED_MODELS.get(key)
+    if path is not None:
+        try:
+            return encoding.load_model(path)
+        except Exception:
+            log.info("remembered model at %s is gone; training again", path)
+    delay_model_training(spark, root, work_dir=work_dir, settings=settings)
+    return encoding.load_model(f"{work_dir}/delay_model")
+
+
 def _train_evaluate(rows: DataFrame, model_path: str, settings: model.BoosterSettings):
     split = sampling.with_split(rows, [ROW_KEY], TRAIN_FRACTION).persist()
     train = split.where(F.col("split") == "train")
@@ -137,10 +170,12 @@ def delay_model_training(
     """Split labelled rows 80/20, fit encoder and booster on train, report test metrics, save."""
     use_utc(spark)
     run = work_dir or new_run_dir(spark, "delay_model")
-    rows = write_snapshot(_time_rows(spark, root), f"{run}/model_features_time")
+    source = _time_rows(spark, root)
+    rows = write_snapshot(source, f"{run}/model_features_time")
     metrics, split = _train_evaluate(rows, f"{run}/delay_model", settings)
     result = write_snapshot(metrics, f"{run}/metrics")
     split.unpersist()
+    _TRAINED_MODELS[_model_key(spark, source, settings)] = f"{run}/delay_model"
     return result
 
 
