@@ -4,6 +4,13 @@ Scans are plain ``spark.read.parquet`` so Catalyst prunes columns and pushes
 filters into the reader.  ``with_row_key`` adds a stable identity of each
 stored row (its file and row position), used where a seeded draw must not
 depend on how Spark splits the scan.
+
+A Parquet row group is never split, so a table stored as a few small files
+scans in fewer tasks than the session has cores, and the per-row parsing
+after it runs on one core.  Such scans are spread round-robin over the
+session's parallelism; column pruning and filters still reach the reader
+below the spread.  Scans with at least that many splits, the normal case on
+a cluster, are left as they are.
 """
 
 from __future__ import annotations
@@ -13,6 +20,9 @@ from pyspark.sql import functions as F
 
 ROW_KEY = "row_key"
 
+# Fixed-size reference tables: never worth spreading.
+SMALL_TABLES = {"country_stats", "clock_cities"}
+
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
@@ -23,7 +33,17 @@ def read_table(spark: SparkSession, root: str, name: str, with_row_key: bool = F
     df = spark.read.parquet(table_path(root, name))
     if with_row_key:
         df = df.withColumn(ROW_KEY, row_key())
-    return df
+    return df if name in SMALL_TABLES else spread(df)
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a scan with fewer splits than the session's cores over all of them."""
+    try:
+        splits = df.rdd.getNumPartitions()
+        cores = df.sparkSession.sparkContext.defaultParallelism
+    except Exception:
+        return df
+    return df.repartition(cores) if splits < cores else df
 
 
 def row_key():

@@ -105,7 +105,9 @@ def test_no_python_udf_in_flatten_plan(spark, sf001):
     from contrail.operators.flatten import typed_from_records
     from contrail.sources.catalog import read_table
 
-    plan = typed_from_records(read_table(spark, sf001, "flight_records"))._jdf.queryExecution().executedPlan().toString()
+    df = typed_from_records(read_table(spark, sf001, "flight_records"))
+    df.collect()
+    plan = df._jdf.queryExecution().executedPlan().toString()
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
     assert "WholeStageCodegen" in plan or "*(" in plan
 
