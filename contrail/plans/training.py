@@ -198,9 +198,35 @@ def weekly_model_retrain(
     metrics, split = _train_evaluate(sampled, weekly_model_path(run), settings)
     result = write_snapshot(metrics.select(n_sampled.alias("n_sampled"), "*"), f"{run}/metrics")
     split.unpersist()
+    _TRAINED_MODELS[("weekly",) + _model_key(spark, sampled, settings)] = weekly_model_path(run)
     return result
 
 
+def _weekly_training_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The rows the weekly job trains on, derived lazily (no snapshots written)."""
+    timed = features.with_clock_features(features.cast_delays(labelled_sample(spark, root)))
+    return sampling.downsample_large(timed, [ROW_KEY], DOWNSAMPLE_THRESHOLD)
+
+
+def weekly_model(spark: SparkSession, root: str, work_dir: str,
+                 settings: model.BoosterSettings = model.BoosterSettings()):
+    """The model of the weekly job over ``root``.
+
+    A model this session's weekly job already fitted on the very same
+    sampled rows is reused; otherwise the weekly job runs under ``work_dir``.
+    """
+    use_utc(spark)
+    key = ("weekly",) + _model_key(spark, _weekly_training_rows(spark, root), settings)
+    path = _TRAINED_MODELS.get(key)
+    if path is not None:
+        try:
+            return encoding.load_model(path)
+        except Exception:
+            log.info("remembered model at %s is gone; training again", path)
+    weekly_model_retrain(spark, root, work_dir=work_dir, settings=settings)
+    return encoding.load_model(weekly_model_path(work_dir))
+
+
 def weekly_model_path(run: str) -> str:
     return f"{run}/delay_model"
 
