@@ -93,24 +93,48 @@ def utc_date(ts: Column | str) -> Column:
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 
 
-def daily_page_cap(messages: DataFrame, cap: int = DEFAULT_DAILY_CAP) -> DataFrame:
+def running_total(
+    rows: DataFrame, group: str, chunk: str, order: list[str], value: str, out: str
+) -> DataFrame:
+    """Add ``out``: the running sum of ``value`` within ``group`` in ``order``.
+
+    ``chunk`` must rise with ``order`` and cut a group into bounded pieces
+    (an offset range, a file).  Each chunk's start is a running sum over
+    per-chunk totals, and each chunk sums its own rows, so no window holds a
+    whole group however large it is.
+    """
+    per_chunk = rows.groupBy(group, chunk).agg(F.sum(value).alias("_chunk_total"))
+    by_chunk = Window.partitionBy(group).orderBy(chunk).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    starts = per_chunk.select(
+        F.col(group).alias("_g"),
+        F.col(chunk).alias("_c"),
+        (F.sum("_chunk_total").over(by_chunk) - F.col("_chunk_total")).alias("_start"),
+    )
+    within = Window.partitionBy(group, chunk).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    summed = rows.withColumn("_within", F.sum(value).over(within))
+    joined = summed.join(
+        starts, summed[group].eqNullSafe(starts["_g"]) & summed[chunk].eqNullSafe(starts["_c"])
+    )
+    return joined.withColumn(out, F.col("_start") + F.col("_within")).drop("_g", "_c", "_start", "_within")
+
+
+def daily_page_cap(messages: DataFrame, cap: int = DEFAULT_DAILY_CAP, offsets_per_chunk: int = 100000) -> DataFrame:
     """``msg_id, pull_date, ingested, taken``: the daily ingest cap applied in offset order.
 
     A page is taken while the flights taken before it that day are under
-    ``cap``, so the last page taken may overshoot.  The running sum sees only
-    four small columns per message; the page text is dropped before the
-    shuffle.
+    ``cap``, so the last page taken may overshoot.  The page text is dropped
+    before any shuffle, and the running sum is cut into offset ranges so a
+    day with a large share of all pages is summed by many tasks.
     """
     count = F.coalesce(parsed_page()["pagination"]["count"], F.lit(0))
     pages = messages.select(
-        "msg_id", "msg_offset", utc_date("published_at").alias("pull_date"), count.alias("count")
-    )
-    w = (
-        Window.partitionBy("pull_date")
-        .orderBy("msg_offset", "msg_id")
-        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        "msg_id",
+        "msg_offset",
+        utc_date("published_at").alias("pull_date"),
+        count.alias("count"),
+        F.floor(F.col("msg_offset") / offsets_per_chunk).alias("chunk"),
     )
-    ingested = pages.withColumn("ingested", F.sum("count").over(w))
+    ingested = running_total(pages, "pull_date", "chunk", ["msg_offset", "msg_id"], "count", "ingested")
     return ingested.select(
         "msg_id",
         "pull_date",

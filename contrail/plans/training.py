@@ -127,7 +127,11 @@ def training_fingerprint(rows: DataFrame) -> tuple[int, int]:
 
 
 def _model_key(spark: SparkSession, rows: DataFrame, settings: model.BoosterSettings) -> tuple:
-    return (spark.sparkContext.applicationId, settings, training_fingerprint(rows))
+    try:
+        session = spark.sparkContext.applicationId
+    except Exception:
+        session = id(spark)
+    return (session, settings, training_fingerprint(rows))
 
 
 def trained_model(spark: SparkSession, root: str, work_dir: str,

@@ -228,3 +228,15 @@ def test_schedule_features_with_null_objects(spark):
         0: (None, None, "CBK", None, 25, 2, 9, dt.date(2026, 2, 9)),
         1: ("Air X", "JFK", None, 730, None, 2, 9, dt.date(2026, 2, 9)),
     }
+
+
+def test_running_total_over_small_chunks_equals_one_window(spark):
+    from pyspark.sql import Window
+
+    rows = spark.range(2000).select(
+        (F.col("id") % 3).alias("g"), F.col("id").alias("o"), (F.col("id") % 7).alias("v")
+    ).withColumn("c", F.floor(F.col("o") / 37))
+    chunked = {r.o: r.t for r in pages.running_total(rows, "g", "c", ["o"], "v", "t").collect()}
+    w = Window.partitionBy("g").orderBy("o").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = {r.o: r.t for r in rows.withColumn("t", F.sum("v").over(w)).collect()}
+    assert chunked == plain and len(plain) == 2000
