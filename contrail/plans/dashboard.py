@@ -61,7 +61,7 @@ def timezone_city(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_preview(spark: SparkSession, root: str, n: int = 10) -> DataFrame:
     """Any ``n`` gold rows with all columns as stored."""
-    return dashboard.preview(read_table(spark, root, "loaded_flights"), n)
+    return dashboard.preview(read_table(spark, root, "loaded_flights", spread_scan=False), n)
 
 
 def top_origin_countries(spark: SparkSession, root: str, k: int = 10) -> DataFrame:

@@ -28,12 +28,18 @@ def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, root: str, name: str, with_row_key: bool = False) -> DataFrame:
-    """Read table ``name`` of the folder ``root``."""
+def read_table(
+    spark: SparkSession, root: str, name: str, with_row_key: bool = False, spread_scan: bool = True
+) -> DataFrame:
+    """Read table ``name`` of the folder ``root``.
+
+    ``spread_scan=False`` keeps the scan as stored, for reads that only take
+    a few rows, where a spread would move the whole table to keep a handful.
+    """
     df = spark.read.parquet(table_path(root, name))
     if with_row_key:
         df = df.withColumn(ROW_KEY, row_key())
-    return df if name in SMALL_TABLES else spread(df)
+    return df if name in SMALL_TABLES or not spread_scan else spread(df)
 
 
 def spread(df: DataFrame) -> DataFrame:
