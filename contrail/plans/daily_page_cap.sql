@@ -1,8 +1,9 @@
 -- The daily cap of 90,000 flights applied to pages in offset order per UTC pull date.
 WITH p AS (
   SELECT msg_id, msg_offset, CAST(timezone('UTC', published_at) AS DATE) AS pull_date,
-         coalesce(CASE WHEN json_valid(value) AND json_type(value) = 'OBJECT'
-                       THEN TRY_CAST(json_extract(value, '$.pagination.count') AS BIGINT) END, 0) AS cnt
+         coalesce(TRY_CAST(json_extract(
+           CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN CAST(value AS JSON) END END,
+           '$.pagination.count') AS BIGINT), 0) AS cnt
   FROM flight_messages
 ), s AS (
   SELECT *, sum(cnt) OVER (PARTITION BY pull_date ORDER BY msg_offset, msg_id

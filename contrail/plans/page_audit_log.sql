@@ -1,14 +1,13 @@
 -- One audit row per history message: pagination fields and the data array's size.
 WITH v AS (
-  SELECT msg_id, published_at, value,
-         json_valid(value) AND json_type(value) = 'OBJECT' AS is_object
+  SELECT msg_id, published_at,
+         CASE WHEN json_valid(value) THEN CASE WHEN json_type(value) = 'OBJECT' THEN CAST(value AS JSON) END END AS doc
   FROM flight_messages
 )
 SELECT msg_id, published_at,
-       CASE WHEN is_object THEN TRY_CAST(json_extract(value, '$.pagination.offset') AS BIGINT) END AS page_offset,
-       CASE WHEN is_object THEN TRY_CAST(json_extract(value, '$.pagination.count') AS BIGINT) END AS page_count,
-       CASE WHEN is_object THEN TRY_CAST(json_extract(value, '$.pagination.total') AS BIGINT) END AS page_total,
-       CASE WHEN is_object AND json_type(value, '$.data') = 'ARRAY'
-            THEN CAST(json_array_length(value, '$.data') AS INTEGER) END AS records,
-       coalesce(is_object AND json_type(value, '$.data') = 'ARRAY', false) AS valid
+       TRY_CAST(json_extract(doc, '$.pagination.offset') AS BIGINT) AS page_offset,
+       TRY_CAST(json_extract(doc, '$.pagination.count') AS BIGINT) AS page_count,
+       TRY_CAST(json_extract(doc, '$.pagination.total') AS BIGINT) AS page_total,
+       CASE WHEN json_type(doc, '$.data') = 'ARRAY' THEN CAST(json_array_length(doc, '$.data') AS INTEGER) END AS records,
+       coalesce(json_type(doc, '$.data') = 'ARRAY', false) AS valid
 FROM v
