@@ -20,6 +20,7 @@ def test_arrays_empty_and_broken_files(spark, work):
     write(work, "flights_a.json", json.dumps(records, indent=2))
     write(work, "flights_b.json", "[]")
     write(work, "flights_c.json", "")
+    # Made up for the test: a file cut off mid-way.
     write(work, "flights_d.json", '[{"flight_date": "2026-01-2')
     write(os.path.join(work, "nested"), "flights_e.json", json.dumps(records))
     good, bad = read_bronze_files(spark, work)

@@ -32,6 +32,7 @@ def flight(date="2026-01-21", zone="Asia/Tokyo", scheduled="2026-01-21T10:00:00+
 
 def test_history_records_skip_bad_pages(spark):
     good = json.dumps({"pagination": {"limit": 2, "offset": 0, "count": 2, "total": 2}, "data": [flight(), flight(date=None)]})
+    # Made up for the test: an envelope cut off mid-way and other broken pages.
     values = [good, '{"data": []}', '{"error": {}}', "[]", good[:50], '{"data": {"a": 1}}', good]
     out = pages.history_records(messages(spark, values)).collect()
     assert sorted((r.msg_id, r.data_pos, r.flight_date) for r in out) == [
@@ -42,12 +43,14 @@ def test_history_records_skip_bad_pages(spark):
 
 
 def test_schedule_records_skip_non_arrays(spark):
+    # Made up for the test, including a cut-off array.
     values = ['[{"arrival": {"iataCode": "CBK"}}, {"arrival": null}]', "[]", '{"a": 1}', "[{", '[{"x": 1}]']
     out = pages.schedule_records(messages(spark, values)).collect()
     assert sorted((r.msg_id, r.record_pos, r.arr_iata) for r in out) == [(0, 0, "CBK"), (0, 1, None), (4, 0, None)]
 
 
 def test_page_audit(spark):
+    # Made up for the test, including cut-off text.
     values = ['{"pagination": {"offset": 5, "count": 2, "total": 9}, "data": [{}, {}]}', '{"data": []}', "cut {", '{"error": {}}']
     got = {r.msg_id: (r.page_offset, r.page_count, r.page_total, r.records, r.valid) for r in pages.page_audit(messages(spark, values)).collect()}
     assert got == {0: (5, 2, 9, 2, True), 1: (None, None, None, 0, True), 2: (None,) * 4 + (False,), 3: (None,) * 4 + (False,)}
@@ -61,6 +64,7 @@ def test_daily_cap_takes_the_overshooting_page(spark):
 
 
 def test_page_copies_keep_the_first(spark):
+    # Made up for the test: repeated texts and one that is not JSON.
     df = messages(spark, ["a", "b", "a", "a", "not json {"])
     got = {r.msg_id: r.copies for r in pages.page_copies(df).collect()}
     assert got == {0: 3, 1: 1, 4: 1}

@@ -24,6 +24,7 @@ def write_messages(spark, folder, start, values):
 def test_landing_resumes_without_repeating_rows(spark, work):
     topic = Topic(path=f"{work}/topic")
     bronze, ckpt = f"{work}/bronze", f"{work}/ckpt"
+    # Made up for the test: one page and one cut-off message.
     write_messages(spark, topic.path, 0, [page("Asia/Tokyo", "2026-01-30T10:00:00+00:00", 2), "cut {"])
     land_history_pages(spark, topic, bronze, ckpt)
     assert read_bronze(spark, bronze).count() == 2
