@@ -254,3 +254,27 @@ def test_spread_only_widens_narrow_scans(spark, sf001, work):
     wide = spark.range(100).repartition(cores + 3)
     assert spread(wide).rdd.getNumPartitions() == cores + 3
     assert read_table(spark, sf001, "loaded_flights", spread_scan=False).limit(10).count() == 10
+
+
+def test_paginate_a_hot_group_keeps_order_and_every_row(spark):
+    n = 3000
+    rows = spark.range(n).select(
+        F.when(F.col("id") % 3 == 0, F.lit("hub")).otherwise((F.col("id") % 17).cast("string")).alias("g"),
+        (F.col("id") % 53).alias("chunk"),
+        F.col("id").alias("o"),
+    ).repartition(7)
+    paged = pages.paginate(rows, "g", "chunk", "o", F.col("o"), 64).collect()
+    by_group = {}
+    for r in paged:
+        by_group.setdefault(r.g, []).append((r.page_offset, r.items, r.total))
+    expected = {}
+    for i in range(n):
+        g = "hub" if i % 3 == 0 else str(i % 17)
+        expected.setdefault(g, []).append((i % 53, i))
+    assert set(by_group) == set(expected)
+    for g, items in by_group.items():
+        items.sort()
+        order = [o for _, o in sorted(expected[g])]
+        assert [p for p, _, _ in items] == list(range(0, len(order), 64))
+        assert [o for _, page, _ in items for o in page] == order
+        assert all(t == len(order) for _, _, t in items)
