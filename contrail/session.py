@@ -39,37 +39,28 @@ def _conf(spark: SparkSession, key: str) -> str | None:
 
 
 def _is_local(spark: SparkSession) -> bool:
-    return (_conf(spark, "spark.master") or "local").startswith("local")
+    return (_conf(spark, "spark.master") or "").startswith("local")
 
 
 def shared_dir(spark: SparkSession) -> str:
     """The shared folder for job output, read from ``spark.checkpoint.dir``.
 
-    A local session without the setting gets a new folder, which is then also
-    set as the checkpoint folder so ``DataFrame.checkpoint`` can cut lineage.
-    A cluster session without it is an error: executors cannot share a
-    machine-local folder.
+    A local session without the setting gets a new folder, which becomes the
+    context's checkpoint folder: ``DataFrame.checkpoint`` can cut lineage
+    there, and later calls find it again.  Any other session without it is an
+    error: executors cannot share a machine-local folder.
     """
     configured = _conf(spark, CHECKPOINT_DIR_KEY)
     if configured:
         return configured.rstrip("/")
-    try:
-        checkpoint = spark.sparkContext.getCheckpointDir()
-    except Exception:
-        checkpoint = None
-    if checkpoint:
-        return os.path.dirname(checkpoint.rstrip("/"))
-    if not _is_local(spark):
-        raise RuntimeError(
-            f"{CHECKPOINT_DIR_KEY} is not set; jobs need a folder every executor can reach"
-        )
-    folder = tempfile.mkdtemp(prefix="contrail-")
-    try:
-        spark.sparkContext.setCheckpointDir(os.path.join(folder, "checkpoints"))
-    except Exception:
-        pass
-    spark.conf.set(CHECKPOINT_DIR_KEY, folder)
-    return folder
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        if not _is_local(spark):
+            raise RuntimeError(
+                f"{CHECKPOINT_DIR_KEY} is not set; jobs need a folder every executor can reach"
+            )
+        context.setCheckpointDir(tempfile.mkdtemp(prefix="contrail-"))
+    return os.path.dirname(context.getCheckpointDir().rstrip("/"))
 
 
 def new_run_dir(spark: SparkSession, job: str) -> str:
