@@ -8,10 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, exact, mixing, near, quality, sharding
-from contrail.session import shared_dir
+from contrail.llm import bpe, exact, mixing, near, pages, quality, repeats, sharding, urls, warc
+from contrail.session import new_run_dir, shared_dir
 
 MIX_WEIGHTS = [3, 1, 2]
+URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
+CRAWLED = "2026-01-31T00:00:00Z"
 RANKS = "byte_bpe_50k.tiktoken"
 SHARDS = [f"shard-{k:03d}" for k in range(128)]
 
@@ -62,3 +64,27 @@ def token_ids(spark: SparkSession, root: str, tokenizers: str | None = None) ->
     """Digests of every document's token ids, with a vocabulary of the folder ``tokenizers``."""
     ranks = os.path.join(tokenizers or os.environ["TOKENIZER_DIR"], RANKS)
     return bpe.encode(_table(spark, root, "documents"), ranks)
+
+
+def url_verdicts(spark: SparkSession, root: str) -> DataFrame:
+    """Whether the rules allow or block the url of every page."""
+    pairs = F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(v).alias("verdict")) for r, v in URL_RULES.items()])
+    return urls.judge(_table(spark, root, "pages"), spark.range(1).select(F.inline(pairs)))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """The main text of every page."""
+    return pages.main_texts(_table(spark, root, "pages"))
+
+
+def archived_pages(spark: SparkSession, root: str) -> DataFrame:
+    """Write every page to compressed archives and say what reading them back gives."""
+    folder = new_run_dir(spark, "archives")
+    warc.write_archives(_table(spark, root, "pages"), folder, CRAWLED)
+    found = warc.read_archives(spark, folder)
+    return found.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to", "problem")
+
+
+def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
+    """How much of every document an earlier one already holds, and a digest of what is left."""
+    return repeats.remove_repeats(_table(spark, root, "documents")).drop("kept")
