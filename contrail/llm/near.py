@@ -8,7 +8,7 @@ about once in 200,000 times.
 
 Groups of copies can be large, so pairs are found in two steps.  Every bucket
 first links its members to one centre.  What the confirmed links have not
-joined is then compared by whole signatures, in blocks, and only pairs that
+joined is then compared by longer signatures, in blocks, and only pairs that
 may still reach the threshold go on.  Every link is confirmed on the full
 sets, and documents with equal sets are compared as one.
 """
@@ -28,13 +28,15 @@ from contrail.llm.text import byte_views, mixed_bits, window_hashes, word_edges,
 
 SHINGLE_WORDS = 5
 PERMUTATIONS, BAND_VALUES = 64, 4
+#: Permutations of the longer signature, the first of which are those of the bands.
+LONG = 512
 BANDS = 2 * PERMUTATIONS // BAND_VALUES
 #: Bucket members compared at once.
-BLOCK = 256
+BLOCK = 512
 #: Standard errors by which a signature may underrate a pair that is then still confirmed.
 MARGIN = 4.0
 
-_FACTORS = np.random.default_rng(11).integers(0, 1 << 63, PERMUTATIONS, np.uint64) * np.uint64(2) + np.uint64(1)
+_FACTORS = np.random.default_rng(11).integers(0, 1 << 63, LONG, np.uint64) * np.uint64(2) + np.uint64(1)
 _IN_BAND = _FACTORS[:BAND_VALUES]
 
 
@@ -44,47 +46,54 @@ def shingles(text: np.ndarray) -> np.ndarray:
     return found[np.diff(found, prepend=~found[:1]) != 0]
 
 
-def signature(found: np.ndarray) -> np.ndarray:
+def signature(found: np.ndarray, permutations: int = PERMUTATIONS) -> np.ndarray:
     """The least value of every permutation, then the greatest of every one."""
-    least = np.full(PERMUTATIONS, ~np.uint64(0))
-    most = np.zeros(PERMUTATIONS, np.uint64)
+    least = np.full(permutations, ~np.uint64(0))
+    most = np.zeros(permutations, np.uint64)
     for k in range(0, len(found), 1024):
-        values = _FACTORS[:, None] * found[None, k : k + 1024]
+        values = _FACTORS[:permutations, None] * found[None, k : k + 1024]
         np.minimum(least, values.min(axis=1), out=least)
         np.maximum(most, values.max(axis=1), out=most)
     return np.concatenate([least, most])
 
 
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per document: its set's size and digest, its buckets, and a byte of each signature value."""
+    """Per document: its set's size and digest, and its buckets."""
     numbers = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
-        sizes, digests, bands, sketches = [], [], [], []
+        sizes, digests, bands = [], [], []
         for text in byte_views(batch["text"]):
             found = shingles(text)
             sizes.append(len(found))
             if not len(found):
-                digests.append(None), bands.append(None), sketches.append(None)
+                digests.append(None), bands.append(None)
                 continue
             values = signature(found)
             digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
             bands.append(mixed_bits((values.reshape(BANDS, -1) * _IN_BAND).sum(axis=1) + numbers).view(np.int64))
-            sketches.append((values >> np.uint64(20)).astype(np.uint8).tobytes())
         yield pa.record_batch(
             [
                 batch["doc_id"].cast(pa.int64()),
                 pa.array(sizes, pa.int64()),
                 pa.array(digests, pa.binary()),
                 pa.array(bands, pa.list_(pa.int64())),
-                pa.array(sketches, pa.binary()),
             ],
-            ["doc_id", "n_shingles", "set_id", "bands", "sketch"],
+            ["doc_id", "n_shingles", "set_id", "bands"],
         )
 
 
+def _with_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add a byte of each value of the longer signature."""
+    for batch in batches:
+        values = [signature(shingles(text), LONG) >> np.uint64(20) for text in byte_views(batch["text"])]
+        sketches = [v.astype(np.uint8).tobytes() for v in values]
+        yield pa.record_batch([*batch.columns, pa.array(sketches, pa.binary())], ["node", "text", "sketch"])
+
+
 def _close_pairs(threshold: float):
     """Pairs of a block that are not joined yet and whose signatures may reach the threshold."""
-    values = 2 * PERMUTATIONS
+    values = 2 * LONG
+    in_bands = np.arange(values) % LONG < PERMUTATIONS
     least = values * (threshold - MARGIN * (threshold * (1 - threshold) / values) ** 0.5)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -96,7 +105,7 @@ def _close_pairs(threshold: float):
                 for k in range(len(members)):
                     others = np.flatnonzero((roots != roots[k]) & (nodes > nodes[k]) & ((sides != sides[k]) | row["within"]))
                     equal = sketches[others] == sketches[k]
-                    met = equal.reshape(len(others), BANDS, BAND_VALUES).all(axis=2)
+                    met = equal[:, in_bands].reshape(len(others), BANDS, BAND_VALUES).all(axis=2)
                     # A pair that shares several buckets is taken in the first of them.
                     chosen = others[(equal.sum(axis=1) >= least) & (met.argmax(axis=1) == row["band"])]
                     if len(chosen):
@@ -124,7 +133,7 @@ def _confirmed(pairs: DataFrame, texts: DataFrame, threshold: float) -> DataFram
     return with_a.join(texts.toDF("b", "text_b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(check, "a long, b long")
 
 
-def _unjoined_blocks(mates: DataFrame, roots: DataFrame, nodes: DataFrame) -> DataFrame:
+def _unjoined_blocks(mates: DataFrame, roots: DataFrame, texts: DataFrame) -> DataFrame:
     """Members of buckets that hold several groups, in blocks of bounded size.
 
     A large bucket is parted by a hash of its members, and each two parts make
@@ -138,7 +147,7 @@ def _unjoined_blocks(mates: DataFrame, roots: DataFrame, nodes: DataFrame) -> Da
         placed.join(mixed, "bucket")
         .withColumn("side", side)
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-        .join(nodes.select("node", "sketch"), "node")
+        .join(texts.select("node", "sketch"), "node")
     )
     return (
         members.groupBy("band", "bucket", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
@@ -158,14 +167,12 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
     repeat an id are one document that may have several texts.
     """
     read = documents.select("doc_id", F.col("text").cast("string"))
-    schema = "doc_id long, n_shingles long, set_id binary, bands array<long>, sketch binary"
+    schema = "doc_id long, n_shingles long, set_id binary, bands array<long>"
     sketched = read.mapInArrow(_sketches, schema).checkpoint()
-    own = F.min_by(F.struct("bands", "sketch"), "doc_id")
     nodes = (
         sketched.where("n_shingles > 0 and doc_id is not null")
         .groupBy("set_id")
-        .agg(F.min("doc_id").alias("node"), own.alias("own"))
-        .select("set_id", "node", "own.*")
+        .agg(F.min("doc_id").alias("node"), F.min_by("bands", "doc_id").alias("bands"))
         .checkpoint()
     )
     buckets = nodes.select("node", F.posexplode("bands").alias("band", "bucket"))
@@ -173,12 +180,12 @@ def near_duplicates(documents: DataFrame, threshold: float = 0.75) -> DataFrame:
     shared = buckets.groupBy("bucket").agg(centre, F.count("*").alias("n")).where("n > 1").drop("n")
     mates = buckets.join(shared, "bucket").checkpoint()
     texts = read.join(mates.select("node").distinct(), F.col("doc_id") == F.col("node"))
-    texts = texts.select("node", "text").checkpoint()
+    texts = texts.select("node", "text").mapInArrow(_with_sketch, "node long, text string, sketch binary").checkpoint()
 
     to_centre = mates.where("node != centre").select(F.col("node").alias("a"), F.col("centre").alias("b")).distinct()
-    roots = components(_confirmed(to_centre, texts, threshold))
-    close = _unjoined_blocks(mates, roots, nodes).mapInArrow(_close_pairs(threshold), "a long, b long")
-    rest = _confirmed(close, texts, threshold)
+    roots = components(_confirmed(to_centre, texts.drop("sketch"), threshold))
+    close = _unjoined_blocks(mates, roots, texts).mapInArrow(_close_pairs(threshold), "a long, b long")
+    rest = _confirmed(close, texts.drop("sketch"), threshold)
     for end in ("a", "b"):
         rest = rest.join(roots, rest[end] == roots["node"], "left").withColumn(end, F.coalesce("root", end)).select("a", "b")
     later = components(rest).toDF("root", "last")
