@@ -317,7 +317,7 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("int")
     texts = documents.select(block.alias("block"), F.col("doc_id").cast("long"), place.alias("place"), F.coalesce("text", F.lit("")).alias("text"))
     by_block = texts.groupBy("block")
-    orders = by_block.applyInArrow(_report(parts), REPORT).groupBy("part").applyInArrow(_orders, ORDERS).checkpoint()
+    orders = by_block.applyInArrow(_report(parts), REPORT).groupBy("part").applyInArrow(_orders, ORDERS)
     sent = by_block.cogroup(orders.groupBy("block")).applyInArrow(_send_texts(parts), TEXTS)
     spans = sent.groupBy("part").applyInArrow(_find_spans, SPANS)
     told = orders.drop("wanted").unionByName(spans, allowMissingColumns=True)
