@@ -184,8 +184,9 @@ def operated_flights(records: DataFrame) -> DataFrame:
 
     A codeshare copy names its operator in ``flight.codeshared``; it is
     counted under that operator and its flight number, so each physical
-    flight counts once however many carriers sell it.  Distinct flight
-    numbers are counted exactly with a two-phase aggregate.
+    flight counts once however many carriers sell it.  A carrier may use a
+    number for several legs, so a flight is a number and an airport it leaves
+    from; they are counted exactly with a two-phase aggregate.
     """
     d = flight_date_of("flight_date")
     cs = F.col("flight.codeshared")
@@ -198,7 +199,7 @@ def operated_flights(records: DataFrame) -> DataFrame:
         .agg(
             F.count(F.lit(1)).alias("records"),
             F.count_if(shared).alias("marketing_records"),
-            F.count_distinct(number).alias("operated_flights"),
+            F.count_distinct(F.when(number.isNotNull(), F.struct(number, F.col("departure.iata")))).alias("operated_flights"),
         )
     )
 
@@ -207,11 +208,13 @@ def on_time_performance(typed_gold: DataFrame, on_time_minutes: float = 15.0) ->
     """``airline, year, month, flights, mean_arr_delay, on_time_share`` of labelled gold rows.
 
     A flight is on time when it arrives at most ``on_time_minutes`` late.
+    Names that differ only in case or in blanks around them are one airline.
     """
     delay = F.col("arr_delay")
+    airline = F.nullif(F.lower(F.trim("airline_name")), F.lit(""))
     return (
-        typed_gold.where(delay.isNotNull() & F.col("airline_name").isNotNull() & F.col("flight_date").isNotNull())
-        .groupBy(F.col("airline_name").alias("airline"), "year", "month")
+        typed_gold.where(delay.isNotNull() & airline.isNotNull() & F.col("flight_date").isNotNull())
+        .groupBy(airline.alias("airline"), "year", "month")
         .agg(
             F.count(F.lit(1)).alias("flights"),
             F.avg(delay).alias("mean_arr_delay"),

@@ -29,7 +29,7 @@ from contrail.streaming.landing import (
     land_schedule_records,
     read_bronze,
 )
-from contrail.streaming.topics import Topic
+from contrail.streaming.topics import Topic, dataset_pattern
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +47,9 @@ def _topic(root: str, table: str) -> Topic:
 
 
 def _table_stream(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """A table of the data folder read as a file stream (its file is read once)."""
+    """A table of the data folder as a file stream; each of its files is read once."""
     schema = read_table(spark, root, table).schema
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .parquet(root)
-    )
+    return spark.readStream.schema(schema).parquet(dataset_pattern(table_path(root, table)))
 
 
 def read_silver(spark: SparkSession, silver_path: str) -> DataFrame:
@@ -153,7 +149,7 @@ def gold_describe(spark: SparkSession, root: str, work_dir: str | None = None) -
     """Columns, types and partitioning of the gold table."""
     use_utc(spark)
     run = work_dir or new_run_dir(spark, "gold_describe")
-    return _gold_from_loaded(spark, root, run).describe()
+    return GoldTable(spark, f"{run}/gold").describe()
 
 
 def gold_adhoc_sql(spark: SparkSession, root: str, query: str = EXAMPLE_GOLD_SQL) -> DataFrame:

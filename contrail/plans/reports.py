@@ -68,11 +68,13 @@ def gold_text_to_typed(spark: SparkSession, root: str) -> DataFrame:
 
 
 def page_audit_log(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """One audit record per history page, appended to the audit table."""
+    """One audit record per history page; a rerun appends only pages not logged yet."""
     work_dir = work_dir or new_run_dir(spark, "page_audit")
     audit = pages.page_audit(read_table(spark, root, "flight_messages"))
     path = f"{work_dir}/page_audit"
-    audit.write.mode("append").parquet(path)
+    audit.limit(0).write.mode("append").parquet(path)
+    logged = spark.read.parquet(path).select("msg_id")
+    audit.join(logged, "msg_id", "left_anti").select(*audit.columns).write.mode("append").parquet(path)
     return spark.read.parquet(path)
 
 

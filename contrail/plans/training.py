@@ -10,22 +10,25 @@ each stage's snapshot, replacing the previous one):
 4. ``feature_encoding_fit`` - fit the category encoder, emit vectors.
 5. ``delay_model_training`` - split, fit encoder and booster, evaluate, save.
 
-Seeded draws hash each stored row's identity (file and row position), so
-samples and splits do not change with the way Spark splits the scan.
+Seeded draws hash each row's values, so samples and splits do not change with
+the files or tasks that hold the rows.
 """
 
 from __future__ import annotations
 
+import hashlib
 import logging
+from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import encoding, features, model, sampling
 from contrail.operators.flatten import typed_from_gold_text
 from contrail.schemas import MODEL_COLUMNS
-from contrail.session import new_run_dir, use_utc
-from contrail.sources.catalog import ROW_KEY, read_table
+from contrail.session import new_run_dir, shared_dir, use_utc
+from contrail.sources.catalog import ROW_KEY, read_table, with_row_key
 from contrail.sources.gold import write_snapshot
 
 log = logging.getLogger(__name__)
@@ -36,12 +39,8 @@ TRAIN_FRACTION = 0.8
 TIME_COLUMNS = ["dep_time", "arr_time", "dep_hour", "arr_hour"]
 
 
-def _gold(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "loaded_flights", with_row_key=True)
-
-
 def _model_rows(spark: SparkSession, root: str) -> DataFrame:
-    return features.model_columns(_gold(spark, root), keep=[ROW_KEY])
+    return with_row_key(features.model_columns(read_table(spark, root, "loaded_flights")))
 
 
 def labelled_sample(spark: SparkSession, root: str, fraction: float = TRAINING_SAMPLE) -> DataFrame:
@@ -116,41 +115,27 @@ def feature_encoding_fit(spark: SparkSession, root: str, work_dir: str | None =
     return snap
 
 
-_TRAINED_MODELS: dict[tuple, str] = {}
-
-
-def training_fingerprint(rows: DataFrame) -> tuple[int, int]:
-    """Row count and a hash sum of ``rows``: equal only for the same training input."""
-    h = F.pmod(F.xxhash64(*[F.col(c) for c in sorted(rows.columns)]), F.lit(2**31))
-    count, total = rows.agg(F.count(F.lit(1)), F.sum(h)).first()
-    return int(count), int(total or 0)
-
-
-def _model_key(spark: SparkSession, rows: DataFrame, settings: model.BoosterSettings) -> tuple:
-    try:
-        session = spark.sparkContext.applicationId
-    except Exception:
-        session = id(spark)
-    return (session, settings, training_fingerprint(rows))
+def model_path(spark: SparkSession, root: str, job: str, work_dir: str | None = None) -> str:
+    """Where the model that ``job`` trains on the folder ``root`` is kept.
 
+    Without a ``work_dir`` it is the same place in every session, so a
+    forecast finds the model that an earlier run saved.
+    """
+    if work_dir:
+        return f"{work_dir}/delay_model"
+    return f"{shared_dir(spark)}/contrail/models/{job}/{hashlib.sha256(root.rstrip('/').encode()).hexdigest()[:16]}"
 
-def trained_model(spark: SparkSession, root: str, work_dir: str,
-                  settings: model.BoosterSettings = model.BoosterSettings()):
-    """The delay model trained on all labelled rows of ``root``.
 
-    A model this session already trained on the very same rows is reused;
-    otherwise ``delay_model_training`` trains one under ``work_dir``.
-    """
+def saved_model(spark: SparkSession, root: str, train: Callable[..., DataFrame]):
+    """The model that the job ``train`` saved for ``root``; the job runs first if it never has."""
     use_utc(spark)
-    key = _model_key(spark, _time_rows(spark, root), settings)
-    path = _TRAINED_MODELS.get(key)
-    if path is not None:
-        try:
-            return encoding.load_model(path)
-        except Exception:
-            log.info("remembered model at %s is gone; training again", path)
-    delay_model_training(spark, root, work_dir=work_dir, settings=settings)
-    return encoding.load_model(f"{work_dir}/delay_model")
+    path = model_path(spark, root, train.__name__)
+    try:
+        return encoding.load_model(path)
+    except AnalysisException:
+        log.info("no model at %s yet; training one", path)
+    train(spark, root)
+    return encoding.load_model(path)
 
 
 def _train_evaluate(rows: DataFrame, model_path: str, settings: model.BoosterSettings):
@@ -174,12 +159,11 @@ def delay_model_training(
     """Split labelled rows 80/20, fit encoder and booster on train, report test metrics, save."""
     use_utc(spark)
     run = work_dir or new_run_dir(spark, "delay_model")
-    source = _time_rows(spark, root)
-    rows = write_snapshot(source, f"{run}/model_features_time")
-    metrics, split = _train_evaluate(rows, f"{run}/delay_model", settings)
+    rows = write_snapshot(_time_rows(spark, root), f"{run}/model_features_time")
+    path = model_path(spark, root, "delay_model_training", work_dir)
+    metrics, split = _train_evaluate(rows, path, settings)
     result = write_snapshot(metrics, f"{run}/metrics")
     split.unpersist()
-    _TRAINED_MODELS[_model_key(spark, source, settings)] = f"{run}/delay_model"
     return result
 
 
@@ -199,42 +183,13 @@ def weekly_model_retrain(
         sampling.downsample_large(timed, [ROW_KEY], DOWNSAMPLE_THRESHOLD), f"{run}/model_features_sampled"
     )
     n_sampled = sampled.select(F.count(F.lit(1))).scalar()
-    metrics, split = _train_evaluate(sampled, weekly_model_path(run), settings)
+    path = model_path(spark, root, "weekly_model_retrain", work_dir)
+    metrics, split = _train_evaluate(sampled, path, settings)
     result = write_snapshot(metrics.select(n_sampled.alias("n_sampled"), "*"), f"{run}/metrics")
     split.unpersist()
-    _TRAINED_MODELS[("weekly",) + _model_key(spark, sampled, settings)] = weekly_model_path(run)
     return result
 
 
-def _weekly_training_rows(spark: SparkSession, root: str) -> DataFrame:
-    """The rows the weekly job trains on, derived lazily (no snapshots written)."""
-    timed = features.with_clock_features(features.cast_delays(labelled_sample(spark, root)))
-    return sampling.downsample_large(timed, [ROW_KEY], DOWNSAMPLE_THRESHOLD)
-
-
-def weekly_model(spark: SparkSession, root: str, work_dir: str,
-                 settings: model.BoosterSettings = model.BoosterSettings()):
-    """The model of the weekly job over ``root``.
-
-    A model this session's weekly job already fitted on the very same
-    sampled rows is reused; otherwise the weekly job runs under ``work_dir``.
-    """
-    use_utc(spark)
-    key = ("weekly",) + _model_key(spark, _weekly_training_rows(spark, root), settings)
-    path = _TRAINED_MODELS.get(key)
-    if path is not None:
-        try:
-            return encoding.load_model(path)
-        except Exception:
-            log.info("remembered model at %s is gone; training again", path)
-    weekly_model_retrain(spark, root, work_dir=work_dir, settings=settings)
-    return encoding.load_model(weekly_model_path(work_dir))
-
-
-def weekly_model_path(run: str) -> str:
-    return f"{run}/delay_model"
-
-
 def route_lag_delay(spark: SparkSession, root: str, gap_days: int = 9) -> DataFrame:
     """Per route and day, the mean arrival delay of the latest day at least ``gap_days`` back."""
     use_utc(spark)

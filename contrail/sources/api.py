@@ -1,223 +1,94 @@
-"""The flight API as a Spark data source.
-
-``spark.read.format("flight_api")`` pages through the API on the executors:
-one input partition per flight date (history) or per (airport, date)
-(schedule), so dates are fetched in parallel and a lost task refetches only
-its own date.  Each row is one page as the API returned it.
-
-* History: for each date of an inclusive range, pages of ``limit`` records
-  with ``offset += limit`` until the first page's ``total`` is reached, or the
-  daily cap: a page is fetched while the records fetched before it that day
-  are under the cap, so the last page may overshoot.  A page without a total
-  counts as total 0, so one page is still fetched.
-* Schedule: up to ``max_pages`` pages of one airport's arrivals on one date,
-  stopping at the first failed or empty page.
-
-The transport is pluggable and must be picklable: ``FileTransport`` serves
-pages from a folder (offline runs and tests), ``HttpsTransport`` calls the
-real service with a key read on the executor from an environment variable,
-so the key never appears in options, logs or rows.  Pages are fetched once
-and landed before anything transforms them: reading the source again would
-spend API quota again.
+"""Pages of the flight API, fetched by Spark tasks.
+
+The first page of every question says how many records there are.  From that,
+and from the caller's limit if there is one, follow all other offsets, and
+separate tasks fetch them, so a busy day does not wait for one task.  Pages
+are written as they arrive and read back, because reading them again from the
+service would spend its quota twice.  A page that fails raises, so a run never
+reports success with part of a day missing.
+
+``get`` is any picklable function of a path and its parameters that returns
+the answer's text; ``LiveApi`` asks the real service.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import glob
-import json
 import os
+import urllib.parse
+import urllib.request
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
-
-SOURCE_NAME = "flight_api"
-HISTORY_SCHEMA = "flight_date STRING, page_offset BIGINT, status INT, payload STRING"
-SCHEDULE_SCHEMA = "airport STRING, flight_date STRING, page_offset BIGINT, status INT, payload STRING"
-
-
-@dataclass(frozen=True)
-class FileTransport:
-    """Pages stored as text under ``<root>/<kind>/<key>=<value>/.../page_offset=<n>/``."""
-
-    root: str
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-    def get(self, kind: str, keys: dict[str, str], offset: int) -> tuple[int, str]:
-        folder = os.path.join(
-            self.root, kind, *[f"{k}={v}" for k, v in keys.items()], f"page_offset={offset}"
-        )
-        files = sorted(f for f in glob.glob(os.path.join(folder, "*")) if not os.path.basename(f).startswith((".", "_")))
-        if not files:
-            return 404, ""
-        with open(files[0], encoding="utf-8") as fh:
-            return 200, fh.read().rstrip("\n")
+Get = Callable[[str, dict[str, str]], str]
 
 
 @dataclass(frozen=True)
-class HttpsTransport:
-    """The live API over HTTPS; the access key comes from ``key_env`` on each executor."""
+class LiveApi:
+    """The service over HTTPS; each executor reads the access key from ``key_env``."""
 
     base_url: str
     key_env: str = "FLIGHT_API_KEY"
     timeout_s: float = 30.0
 
-    def get(self, kind: str, keys: dict[str, str], offset: int) -> tuple[int, str]:
-        import urllib.error
-        import urllib.parse
-        import urllib.request
-
-        params = dict(keys, offset=str(offset), access_key=os.environ.get(self.key_env, ""))
-        url = f"{self.base_url.rstrip('/')}/{kind}?{urllib.parse.urlencode(params)}"
-        try:
-            with urllib.request.urlopen(url, timeout=self.timeout_s) as resp:
-                return resp.status, resp.read().decode("utf-8")
-        except urllib.error.HTTPError as err:
-            return err.code, ""
-
-
-def transport_from_option(value: str):
-    if value.startswith("https://"):
-        return HttpsTransport(value)
-    return FileTransport(value[len("file:"):] if value.startswith("file:") else value)
-
-
-def _dates(start: str, end: str) -> list[str]:
-    first, last = dt.date.fromisoformat(start), dt.date.fromisoformat(end)
-    return [(first + dt.timedelta(days=i)).isoformat() for i in range((last - first).days + 1)]
-
-
-def _total(payload: str) -> int:
-    try:
-        doc = json.loads(payload)
-    except ValueError:
-        return 0
-    pagination = doc.get("pagination") if isinstance(doc, dict) else None
-    total = pagination.get("total") if isinstance(pagination, dict) else None
-    return int(total) if isinstance(total, (int, float)) else 0
-
-
-def _count(payload: str) -> int:
-    try:
-        doc = json.loads(payload)
-    except ValueError:
-        return 0
-    if isinstance(doc, list):
-        return len(doc)
-    data = doc.get("data") if isinstance(doc, dict) else None
-    return len(data) if isinstance(data, list) else 0
-
-
-class DatePartition(InputPartition):
-    def __init__(self, flight_date: str, airport: str | None = None):
-        super().__init__((flight_date, airport))
-        self.flight_date = flight_date
-        self.airport = airport
-
-
-def history_pages(transport, flight_date: str, limit: int, daily_cap: int):
-    """Yield ``(flight_date, offset, status, payload)`` for one date's pages."""
-    offset, fetched, total = 0, 0, None
-    while True:
-        status, payload = transport.get("flights", {"flight_date": flight_date}, offset)
-        yield flight_date, offset, status, payload
-        if status != 200:
-            return
-        if total is None:
-            total = _total(payload)
-        fetched += _count(payload)
-        offset += limit
-        if offset >= total or fetched >= daily_cap:
-            return
-
-
-def schedule_pages(transport, airport: str, flight_date: str, limit: int, max_pages: int):
-    """Yield ``(airport, flight_date, offset, status, payload)`` for up to ``max_pages`` pages."""
-    for page in range(max_pages):
-        offset = page * limit
-        status, payload = transport.get("schedule", {"airport": airport, "flight_date": flight_date}, offset)
-        yield airport, flight_date, offset, status, payload
-        if status != 200 or _count(payload) == 0:
-            return
-
-
-class FlightApiReader(DataSourceReader):
-    def __init__(self, options: dict[str, str]):
-        self.options = options
-        self.kind = options.get("kind", "history")
-
-    def partitions(self):
-        o = self.options
-        if self.kind == "history":
-            return [DatePartition(d) for d in _dates(o["start_date"], o["end_date"])]
-        airports = [a for a in o["airports"].split(",") if a]
-        return [DatePartition(o["flight_date"], a) for a in airports]
-
-    def read(self, partition: DatePartition):
-        o = self.options
-        transport = transport_from_option(o["transport"])
-        limit = int(o.get("limit", 1000))
-        if self.kind == "history":
-            yield from history_pages(transport, partition.flight_date, limit, int(o.get("daily_cap", 90000)))
-        else:
-            yield from schedule_pages(
-                transport, partition.airport, partition.flight_date, limit, int(o.get("max_pages", 3))
-            )
-
-
-class FlightApiDataSource(DataSource):
-    """``format("flight_api")``: options ``kind`` (history or schedule), ``transport``,
-    ``limit``; history: ``start_date``, ``end_date``, ``daily_cap``; schedule:
-    ``airports`` (comma-separated), ``flight_date``, ``max_pages``."""
-
-    @classmethod
-    def name(cls) -> str:
-        return SOURCE_NAME
-
-    def schema(self) -> str:
-        return HISTORY_SCHEMA if self.options.get("kind", "history") == "history" else SCHEDULE_SCHEMA
-
-    def reader(self, schema) -> DataSourceReader:
-        return FlightApiReader(dict(self.options))
-
-
-def register(spark: SparkSession) -> None:
-    """Register the source; its module travels to the Python workers by value."""
-    import sys
-
-    from pyspark import cloudpickle
-
-    cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    spark.dataSource.register(FlightApiDataSource)
-
-
-def fetch_history(spark: SparkSession, transport: str, start_date: str, end_date: str,
-                  limit: int = 1000, daily_cap: int = 90000):
-    """History pages for every date of ``[start_date, end_date]``."""
-    register(spark)
-    return (
-        spark.read.format(SOURCE_NAME)
-        .option("kind", "history")
-        .option("transport", transport)
-        .option("start_date", start_date)
-        .option("end_date", end_date)
-        .option("limit", limit)
-        .option("daily_cap", daily_cap)
-        .load()
-    )
-
-
-def fetch_schedule(spark: SparkSession, transport: str, airports: list[str], flight_date: str,
-                   limit: int = 1000, max_pages: int = 3):
-    """Up to ``max_pages`` schedule pages per airport for ``flight_date``."""
-    register(spark)
-    return (
-        spark.read.format(SOURCE_NAME)
-        .option("kind", "schedule")
-        .option("transport", transport)
-        .option("airports", ",".join(airports))
-        .option("flight_date", flight_date)
-        .option("limit", limit)
-        .option("max_pages", max_pages)
-        .load()
-    )
+    def __call__(self, path: str, params: dict[str, str]) -> str:
+        query = urllib.parse.urlencode({**params, "access_key": os.environ[self.key_env]})
+        with urllib.request.urlopen(f"{self.base_url.rstrip('/')}/{path}?{query}", timeout=self.timeout_s) as answer:
+            return answer.read().decode("utf-8")
+
+
+def _fetch(questions: DataFrame, get: Get, path: str, limit: int, folder: str) -> DataFrame:
+    """Ask for the page at each row's ``page_offset``, one task for each, and keep the answers in ``folder``."""
+
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for _, row in batch.iterrows():
+                params = {**dict(row["params"]), "limit": str(limit), "offset": str(row["page_offset"])}
+                yield row.to_frame().T.assign(payload=get(path, params))
+
+    schema = "flight_date string, airport string, params map<string,string>, page_offset long, payload string"
+    asked = questions.repartition("flight_date", "airport", "page_offset")
+    asked.mapInPandas(ask, schema).write.parquet(folder)
+    return questions.sparkSession.read.parquet(folder)
+
+
+def _all_pages(questions: DataFrame, get: Get, path: str, limit: int, most: int | None, folder: str) -> DataFrame:
+    first = _fetch(questions.withColumn("page_offset", F.lit(0).cast("long")), get, path, limit, f"{folder}/first")
+    total = F.coalesce(F.get_json_object("payload", "$.pagination.total").cast("long"), F.lit(0))
+    end = F.least(total, F.lit(most)) if most is not None else total
+    later = first.where(end > limit).withColumn("page_offset", F.explode(F.sequence(F.lit(limit), end - 1, F.lit(limit))))
+    rest = _fetch(later.drop("payload"), get, path, limit, f"{folder}/rest")
+    return first.unionByName(rest)
+
+
+def history_pages(
+    spark: SparkSession, get: Get, start: str, end: str, folder: str, limit: int = 1000, daily_cap: int | None = None
+) -> DataFrame:
+    """``flight_date, page_offset, payload`` for every date from ``start`` to ``end``.
+
+    With a ``daily_cap``, a page is fetched while the records before it that
+    day are under the cap.
+    """
+    days = F.explode(F.sequence(F.to_date(F.lit(start)), F.to_date(F.lit(end))).cast("array<string>"))
+    questions = spark.range(1).select(days.alias("flight_date"), F.lit(None).cast("string").alias("airport"))
+    questions = questions.withColumn("params", F.create_map(F.lit("flight_date"), "flight_date"))
+    pages = _all_pages(questions, get, "flights", limit, daily_cap, folder)
+    return pages.select("flight_date", "page_offset", "payload")
+
+
+def schedule_pages(
+    airports: DataFrame, get: Get, flight_date: str, folder: str, limit: int = 1000, max_pages: int | None = None
+) -> DataFrame:
+    """``airport, flight_date, page_offset, payload``: arrivals on one date at each of ``airports`` (``airport``).
+
+    ``payload`` is the bare array of records, as the schedule topic carries it.
+    """
+    fixed = {"type": "arrival", "date": flight_date}
+    params = F.create_map(F.lit("iataCode"), "airport", *[F.lit(x) for pair in fixed.items() for x in pair])
+    questions = airports.select(F.lit(flight_date).alias("flight_date"), "airport", params.alias("params"))
+    pages = _all_pages(questions, get, "flightsFuture", limit, max_pages and max_pages * limit, folder)
+    records = F.get_json_object("payload", "$.data").alias("payload")
+    return pages.select("airport", "flight_date", "page_offset", records)

@@ -1,57 +1,34 @@
 """Tables of a data folder: one Parquet dataset per table, named ``<table>.parquet``.
 
 Scans are plain ``spark.read.parquet`` so Catalyst prunes columns and pushes
-filters into the reader.  ``with_row_key`` adds a stable identity of each
-stored row (its file and row position), used where a seeded draw must not
-depend on how Spark splits the scan.
-
-A Parquet row group is never split, so a table stored as a few small files
-scans in fewer tasks than the session has cores, and the per-row parsing
-after it runs on one core.  Such scans are spread round-robin over the
-session's parallelism; column pruning and filters still reach the reader
-below the spread.  Scans with at least that many splits, the normal case on
-a cluster, are left as they are.
+filters into the reader.  ``with_row_key`` gives rows an identity for seeded
+draws that must not depend on how a table is stored.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROW_KEY = "row_key"
 
-# Fixed-size reference tables: never worth spreading.
-SMALL_TABLES = {"country_stats", "clock_cities"}
-
 
 def table_path(root: str, name: str) -> str:
     return f"{root.rstrip('/')}/{name}.parquet"
 
 
-def read_table(
-    spark: SparkSession, root: str, name: str, with_row_key: bool = False, spread_scan: bool = True
-) -> DataFrame:
-    """Read table ``name`` of the folder ``root``.
-
-    ``spread_scan=False`` keeps the scan as stored, for reads that only take
-    a few rows, where a spread would move the whole table to keep a handful.
-    """
-    df = spark.read.parquet(table_path(root, name))
-    if with_row_key:
-        df = df.withColumn(ROW_KEY, row_key())
-    return df if name in SMALL_TABLES or not spread_scan else spread(df)
+def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """Read table ``name`` of the folder ``root``."""
+    return spark.read.parquet(table_path(root, name))
 
 
-def spread(df: DataFrame) -> DataFrame:
-    """Spread a scan with fewer splits than the session's cores over all of them."""
-    try:
-        splits = df.rdd.getNumPartitions()
-        cores = df.sparkSession.sparkContext.defaultParallelism
-    except Exception:
-        return df
-    return df.repartition(cores) if splits < cores else df
+def with_row_key(rows: DataFrame) -> DataFrame:
+    """Add ``row_key``: a hash of the row's values and of its number among equal rows.
 
-
-def row_key():
-    """A 64-bit identity of a stored row: its file and its position in the file."""
-    return F.xxhash64(F.col("_metadata.file_path"), F.col("_metadata.row_index"))
+    The keys are the same however the rows are split into files and tasks, and
+    equal rows still have keys of their own.
+    """
+    content = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in rows.columns])
+    hashed = rows.withColumn(ROW_KEY, content)
+    number = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
+    return hashed.withColumn("number", number).withColumn(ROW_KEY, F.xxhash64(ROW_KEY, "number")).drop("number")

@@ -60,8 +60,13 @@ class GoldTable:
                 # Only the catalog entry goes; an external table's files stay.
                 self.spark.sql(f"DROP TABLE {self.name}")
         if not catalog.tableExists(self.name):
-            catalog.createTable(self.name, path=self.path, source="parquet")
-        self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
+            columns = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in TYPED_FLIGHT)
+            self.spark.sql(
+                f"CREATE TABLE {self.name} ({columns}) USING parquet "
+                f"PARTITIONED BY ({', '.join(PARTITION_COLUMNS)}) LOCATION '{self.path}'"
+            )
+        if self.exists():
+            self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
 
     def create_if_absent(self, silver: DataFrame) -> bool:
         """Create the table from all of ``silver`` unless it exists; True when created."""
@@ -81,12 +86,13 @@ class GoldTable:
     def mark(self):
         """The latest flight date in the table (None when absent or empty).
 
-        Only the partition columns are read, so the scan touches file
-        metadata, not flight data.
+        The catalog's list of partitions tells it, so no flight data is read.
         """
         if not self.exists():
             return None
-        return self.read().agg(F.max(partition_date())).first()[0]
+        self.register()
+        dates = self.spark.sql(f"SHOW PARTITIONS {self.name}").select(F.str_to_map("partition", F.lit("/"), F.lit("=")).alias("p"))
+        return dates.agg(F.max(F.make_date(*[F.expr(f"try_cast(p['{c}'] AS int)") for c in PARTITION_COLUMNS]))).first()[0]
 
     def rows_after(self, mark) -> DataFrame:
         """Rows dated after ``mark`` (all rows when it is None), pruned by partition."""

@@ -61,13 +61,16 @@ def land_history_pages(
 
 
 def land_schedule_records(
-    spark: SparkSession, topic: Topic, bronze_path: str, checkpoint: str
+    spark: SparkSession, topic: Topic, bronze_path: str, checkpoint: str, run_date: str | None = None
 ) -> StreamingQuery:
     """Land every schedule record of the schedule topic in bronze, unvalidated.
 
-    Bronze rows are ``msg_id, record_pos, arr_iata, record, ingested_at``.
+    Bronze rows are ``msg_id, record_pos, arr_iata, record, run_date,
+    ingested_at``.  Schedule records carry no date of their own, so
+    ``run_date`` keeps the date of the run that fetched them.
     """
-    return _land(schedule_records(read_topic(spark, topic)), bronze_path, checkpoint, "schedule_landing")
+    records = schedule_records(read_topic(spark, topic)).withColumn("run_date", F.lit(run_date).cast("string"))
+    return _land(records, bronze_path, checkpoint, "schedule_landing")
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:

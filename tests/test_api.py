@@ -1,58 +1,65 @@
-"""Paging rules of the flight API source, over a folder of pages written by the test."""
+"""Requests and paging of the flight API, against a function in place of the service."""
 
 from __future__ import annotations
 
 import json
-import os
+import urllib.request
+
+import pytest
 
 from contrail.sources import api
+from contrail.streaming.topics import as_messages
 
 
-def put(root, kind, keys, offset, text):
-    folder = os.path.join(root, kind, *[f"{k}={v}" for k, v in keys.items()], f"page_offset={offset}")
-    os.makedirs(folder, exist_ok=True)
-    with open(os.path.join(folder, "part-0.txt"), "w", encoding="utf-8") as fh:
-        fh.write(text)
+def service(totals, seen=None):
+    """Made-up answers: each record is its own position."""
 
+    def get(path, params):
+        key = params.get("flight_date") or params["iataCode"]
+        total, offset, limit = totals[key], int(params["offset"]), int(params["limit"])
+        if total is None:
+            raise OSError("the service is down")
+        rows = [{"n": n} for n in range(offset, min(offset + limit, total))]
+        return json.dumps({"path": path, "pagination": {"total": total}, "data": rows})
 
-def page(total=None, count=0):
-    doc = {"data": [{}] * count}
-    if total is not None:
-        doc["pagination"] = {"total": total, "count": count}
-    return json.dumps(doc)
+    return get
 
 
 def test_history_pages_follow_total_and_cap(spark, work):
-    put(work, "flights", {"flight_date": "2026-01-01"}, 0, page(2500, 1000))
-    put(work, "flights", {"flight_date": "2026-01-01"}, 1000, page(2500, 1000))
-    put(work, "flights", {"flight_date": "2026-01-01"}, 2000, page(2500, 500))
-    put(work, "flights", {"flight_date": "2026-01-02"}, 0, page(None, 3))
-    df = api.fetch_history(spark, f"file:{work}", "2026-01-01", "2026-01-03", limit=1000)
-    got = sorted((r.flight_date, r.page_offset, r.status) for r in df.collect())
-    assert got == [
-        ("2026-01-01", 0, 200), ("2026-01-01", 1000, 200), ("2026-01-01", 2000, 200),
-        ("2026-01-02", 0, 200), ("2026-01-03", 0, 404),
+    get = service({"2026-01-01": 25, "2026-01-02": 0, "2026-01-03": 10})
+    got = api.history_pages(spark, get, "2026-01-01", "2026-01-03", f"{work}/a", limit=10).collect()
+    assert sorted((r.flight_date, r.page_offset) for r in got) == [
+        ("2026-01-01", 0), ("2026-01-01", 10), ("2026-01-01", 20), ("2026-01-02", 0), ("2026-01-03", 0),
     ]
-    capped = api.fetch_history(spark, f"file:{work}", "2026-01-01", "2026-01-01", limit=1000, daily_cap=1500)
-    assert sorted(r.page_offset for r in capped.collect()) == [0, 1000]
+    assert sum(len(json.loads(r.payload)["data"]) for r in got) == 35
+    capped = api.history_pages(spark, get, "2026-01-01", "2026-01-01", f"{work}/b", limit=10, daily_cap=15)
+    assert sorted(r.page_offset for r in capped.collect()) == [0, 10]
+
+
+def test_schedule_pages_are_bare_arrays(spark, work):
+    airports = spark.createDataFrame([("JFK",), ("LHR",)], "airport string")
+    pages = api.schedule_pages(airports, service({"JFK": 45, "LHR": 3}), "2026-02-09", f"{work}/a", limit=10, max_pages=3)
+    got = {(r.airport, r.page_offset): json.loads(r.payload) for r in pages.collect()}
+    assert set(got) == {("JFK", 0), ("JFK", 10), ("JFK", 20), ("LHR", 0)}
+    assert got["JFK", 20][0] == {"n": 20}
+    messages = as_messages(pages, id_cols=("airport",)).collect()
+    assert len({(m.topic_partition, m.msg_offset) for m in messages}) == len({m.msg_id for m in messages}) == 4
 
 
-def test_schedule_stops_at_an_empty_or_failed_page(spark, work):
-    put(work, "schedule", {"airport": "JFK", "flight_date": "2026-02-09"}, 0, "[{}, {}]")
-    put(work, "schedule", {"airport": "JFK", "flight_date": "2026-02-09"}, 1000, "[]")
-    put(work, "schedule", {"airport": "JFK", "flight_date": "2026-02-09"}, 2000, "[{}]")
-    put(work, "schedule", {"airport": "LHR", "flight_date": "2026-02-09"}, 0, "[{}]")
-    df = api.fetch_schedule(spark, f"file:{work}", ["JFK", "LHR"], "2026-02-09", limit=1000)
-    got = sorted((r.airport, r.page_offset, r.status) for r in df.collect())
-    assert got == [("JFK", 0, 200), ("JFK", 1000, 200), ("LHR", 0, 200), ("LHR", 1000, 404)]
+def test_a_failed_page_fails_the_run(spark, work):
+    with pytest.raises(Exception, match="the service is down"):
+        api.history_pages(spark, service({"2026-01-01": None}), "2026-01-01", "2026-01-01", f"{work}/a")
 
 
-def test_https_transport_keeps_the_key_out_of_options(monkeypatch):
+def test_live_request(monkeypatch):
+    import io
     import pickle
 
     secret = "made-up-test-key-123"  # made up for the test, not a real credential
     monkeypatch.setenv("FLIGHT_API_KEY", secret)
-    transport = api.transport_from_option("https://api.example.invalid/v1")
-    assert isinstance(transport, api.HttpsTransport)
-    assert secret not in repr(transport)
-    assert secret.encode() not in pickle.dumps(transport)
+    asked = []
+    monkeypatch.setattr(urllib.request, "urlopen", lambda url, timeout: asked.append(url) or io.BytesIO(b"{}"))
+    live = api.LiveApi("https://api.example.invalid/v1/")
+    assert live("flights", {"flight_date": "2026-01-01", "limit": "10", "offset": "0"}) == "{}"
+    assert asked == [f"https://api.example.invalid/v1/flights?flight_date=2026-01-01&limit=10&offset=0&access_key={secret}"]
+    assert secret.encode() not in pickle.dumps(live)

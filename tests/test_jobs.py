@@ -17,7 +17,7 @@ def test_weekly_retrain_laws_and_reloaded_model(spark, sf0001, work):
         assert result.mae <= result.rmse
     else:
         assert result.rmse is None and result.mae is None and result.r2 is None
-    model = encoding.load_model(training.weekly_model_path(work))
+    model = encoding.load_model(f"{work}/delay_model")
     rows = spark.read.parquet(f"{work}/model_features_time")
     scored = forecast.score(model, rows.withColumn("msg_id", F.lit(1)).withColumn("record_pos", F.lit(1)).withColumn("target_date", F.current_date())
                             .select("msg_id", "record_pos", "airline", "dep_airport", "arr_airport", "dep_hour", "arr_hour", "month", "day", "target_date"))
@@ -45,3 +45,49 @@ def test_daily_history_load_rerun_appends_nothing(spark, sf0001, work):
     gold_rows = spark.read.parquet(f"{work}/gold").count()
     assert ingest.daily_history_load(spark, sf0001, work_dir=work).count() == 0
     assert spark.read.parquet(f"{work}/gold").count() == gold_rows
+
+
+def test_forecasts_use_the_saved_model_and_their_own_day(spark, sf0001, work, monkeypatch):
+    from contrail.operators.model import BoosterSettings
+    from contrail.plans import forecast as jobs
+
+    small = BoosterSettings(trees=2, depth=2)
+    for train in (training.delay_model_training, training.weekly_model_retrain):
+        train(spark, sf0001, settings=small)
+    def refuse(*args, **kwargs):
+        raise AssertionError("a forecast trained a model")
+
+    monkeypatch.setattr(training, "_train_evaluate", refuse)
+    scored = jobs.delay_forecast_scoring(spark, sf0001)
+    assert scored.count() > 0
+    report = jobs.prediction_report(spark, sf0001)
+    assert 0 < report.count() <= 1000
+
+    first = jobs.daily_delay_forecast(spark, sf0001, as_of="2026-02-01", work_dir=work).count()
+    assert first > 0
+    assert jobs.daily_delay_forecast(spark, sf0001, as_of="2026-02-02", work_dir=work).count() == 0
+    written = spark.read.parquet(f"{work}/predictions").groupBy("target_date").count().collect()
+    assert [(str(r.target_date), r["count"]) for r in written] == [("2026-02-09", first)]
+
+
+def test_a_failed_save_keeps_the_old_model(spark, work):
+    from pyspark.ml import PipelineModel
+
+    encoding.save_model(PipelineModel([]), f"{work}/model")
+
+    class Broken:
+        def write(self):
+            raise OSError("disk full")
+
+    try:
+        encoding.save_model(Broken(), f"{work}/model")
+    except OSError:
+        pass
+    assert encoding.load_model(f"{work}/model").stages == []
+
+
+def test_gold_sql_and_preview(spark, sf0001):
+    from contrail.plans import dashboard, ingest
+
+    assert ingest.gold_adhoc_sql(spark, sf0001, "SELECT count(*) n FROM gold").first().n > 0
+    assert dashboard.gold_preview(spark, sf0001).count() == 10

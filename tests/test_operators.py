@@ -246,16 +246,6 @@ def test_running_total_over_small_chunks_equals_one_window(spark):
     assert chunked == plain and len(plain) == 2000
 
 
-def test_spread_only_widens_narrow_scans(spark, sf001, work):
-    from contrail.sources.catalog import read_table, spread
-
-    cores = spark.sparkContext.defaultParallelism
-    assert read_table(spark, sf001, "loaded_flights").rdd.getNumPartitions() >= cores
-    wide = spark.range(100).repartition(cores + 3)
-    assert spread(wide).rdd.getNumPartitions() == cores + 3
-    assert read_table(spark, sf001, "loaded_flights", spread_scan=False).limit(10).count() == 10
-
-
 def test_paginate_a_hot_group_keeps_order_and_every_row(spark):
     n = 3000
     rows = spark.range(n).select(
