@@ -28,7 +28,7 @@ def mixed_sources(spark: SparkSession, root: str) -> DataFrame:
     documents = _table(spark, root, "documents")
     mixed = mixing.mix(documents, mixing.weights_in_turn(documents, MIX_WEIGHTS))
     first = F.try_element_at("positions", F.lit(1))
-    return mixed.withColumn("position", first).repartitionByRange("position").sortWithinPartitions("position")
+    return mixed.withColumn("position", first).repartitionByRange("position", "doc_id").sortWithinPartitions("position", "doc_id")
 
 
 def document_shards(spark: SparkSession, root: str) -> DataFrame:
