@@ -40,6 +40,10 @@ ASIDE_WORDS = set(
 ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
 
+#: Tasks over which the pages of one host are dealt, at most.
+SALTS = 256
+
+
 class _Blocks(HTMLParser):
     """Parts a page into blocks of text: (node, whether in an article, text, markup within)."""
 
@@ -144,7 +148,8 @@ def main_texts(pages: DataFrame, least_importance: float = 0.5, least_seen: int
     """
     read = pages.select("page_id", "url", F.col("html").cast("string"), host_of(F.col("url")).alias("host"))
     low = node_importance(read).where((F.col("seen") >= least_seen) & (F.col("importance") < least_importance))
-    site = low.groupBy("host").agg(F.collect_list("node").alias("low"))
+    salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
+    site = low.groupBy("host").agg(F.collect_list("node").alias("low")).select("host", "low", salts)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -157,5 +162,6 @@ def main_texts(pages: DataFrame, least_importance: float = 0.5, least_seen: int
             sizes = pa.array(list(map(len, texts)), pa.int64())
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string()), sizes], ["page_id", "url", "text", "n_chars"])
 
-    joined = read.join(site, "host", "left").select(F.col("page_id").cast("long"), "url", "html", "low")
+    salted = read.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
+    joined = salted.join(site, ["host", "salt"], "left").select(F.col("page_id").cast("long"), "url", "html", "low")
     return joined.mapInArrow(rows, "page_id long, url string, text string, n_chars long")
