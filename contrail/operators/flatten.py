@@ -125,9 +125,9 @@ def split_by_flight_date(records: DataFrame) -> tuple[DataFrame, DataFrame]:
     return records.where(ok), records.where(~ok | F.col("flight_date").isNull())
 
 
-def silver_rows(records: DataFrame) -> DataFrame:
-    """Typed flat flights of the records whose flight date parses."""
-    return typed_from_records(records).where(F.col("flight_date").isNotNull())
+def silver_rows(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Typed flat flights of the records whose flight date parses, with ``keep`` columns in front."""
+    return typed_from_records(records, keep).where(F.col("flight_date").isNotNull())
 
 
 __all__ = [

@@ -221,3 +221,43 @@ def on_time_performance(typed_gold: DataFrame, on_time_minutes: float = 15.0) ->
             F.avg(F.when(delay <= on_time_minutes, 1.0).otherwise(0.0)).alias("on_time_share"),
         )
     )
+
+
+def rows_per_date(typed: DataFrame) -> DataFrame:
+    """``flight_date, rows`` of typed flights that have a date."""
+    return typed.where(F.col("flight_date").isNotNull()).groupBy("flight_date").agg(F.count("*").alias("rows"))
+
+
+def refresh_effect(before: DataFrame, after: DataFrame, batch: DataFrame) -> DataFrame:
+    """``flight_date, rows_before, rows_after, replaced``: what refreshing gold with ``batch`` did.
+
+    ``before`` and ``after`` are counts per date; a date was replaced if the batch holds it.
+    """
+    counts = before.withColumnRenamed("rows", "rows_before").join(
+        after.withColumnRenamed("rows", "rows_after"), "flight_date", "full"
+    )
+    dates = batch.select("flight_date", F.lit(True).alias("replaced")).distinct()
+    return counts.join(dates, "flight_date", "left").na.fill({"rows_before": 0, "rows_after": 0, "replaced": False})
+
+
+def forecast_errors(forecasts: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """Per target date how far the scores of scheduled flights were from their arrival delays.
+
+    ``forecasts`` has ``target_date, flight_number, score`` and ``outcomes``
+    one row per flight.  A forecast without a known delay counts as scheduled only.
+    """
+    known = outcomes.where(F.col("arr_delay").isNotNull())
+    known = known.select(F.col("flight_date").alias("target_date"), "flight_number", "arr_delay")
+    error = F.col("score") - F.col("arr_delay")
+    return (
+        forecasts.join(known, ["target_date", "flight_number"], "left")
+        .groupBy("target_date")
+        .agg(
+            F.count("*").alias("scheduled"),
+            F.count("arr_delay").alias("matched"),
+            F.avg("arr_delay").alias("mean_actual"),
+            F.avg(error).alias("bias"),
+            F.avg(F.abs(error)).alias("mae"),
+            F.sqrt(F.avg(error * error)).alias("rmse"),
+        )
+    )

@@ -15,21 +15,24 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators.dashboard import busiest_cities
-from contrail.operators.flatten import RECORD_KEYS, typed_from_gold_text, typed_from_records
+from contrail.operators.flatten import RECORD_KEYS, silver_rows, typed_from_gold_text, typed_from_records
+from contrail.operators.reports import refresh_effect, rows_per_date
 from contrail.schemas import TYPED_FLIGHT
 from contrail.session import new_run_dir, use_utc
 from contrail.sources.catalog import read_table, table_path
-from contrail.sources.gold import GoldTable
+from contrail.sources.gold import GoldTable, write_snapshot
 from contrail.streaming.landing import (
     bronze_stream,
     city_counts_stream,
+    convert_files_to_silver,
     convert_to_silver,
     history_bronze_to_nested,
     land_history_pages,
     land_schedule_records,
     read_bronze,
 )
-from contrail.streaming.topics import Topic, dataset_pattern
+from contrail.streaming.topics import Topic, dataset_pattern, read_topic
+from contrail.streaming.updates import keep_flight_state, land_pages, partition_progress, read_flight_state
 
 log = logging.getLogger(__name__)
 
@@ -82,7 +85,7 @@ def quarantine_bad_records(spark: SparkSession, root: str, work_dir: str | None
     use_utc(spark)
     run = work_dir or new_run_dir(spark, "quarantine")
     _, quarantine = _records_to_silver(spark, root, run)
-    return spark.read.parquet(quarantine)
+    return spark.read.schema("landed_file string, file_pos int, flight_date string, reason string").parquet(quarantine)
 
 
 def _gold_from_loaded(spark: SparkSession, root: str, run: str) -> GoldTable:
@@ -201,3 +204,43 @@ def daily_history_load(spark: SparkSession, root: str, work_dir: str | None = No
     added = gold.append_after_mark(read_silver(spark, f"{run}/silver"))
     log.info("daily load appended %d partitions after %s", added, mark)
     return gold.rows_after(mark)
+
+
+def flight_files_to_silver(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Bronze flight files as typed silver rows, each with its file and its place in it."""
+    use_utc(spark)
+    run = work_dir or new_run_dir(spark, "flight_files")
+    silver, unreadable = f"{run}/silver", f"{run}/unreadable"
+    files = _table_stream(spark, root, "flight_files")
+    convert_files_to_silver(files, silver, f"{run}/quarantine", unreadable, f"{run}/checkpoints/silver")
+    skipped = spark.read.schema("file_name string").parquet(unreadable).count()
+    log.warning("%d unreadable flight files, listed in %s", skipped, unreadable)
+    keyed = spark.read.schema(f"file_id long, file_pos int, {TYPED_FLIGHT.toDDL()}").parquet(silver)
+    return keyed.select("file_id", "file_pos", *TYPED_FLIGHT.fieldNames())
+
+
+def latest_flight_state(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """The newest report of every flight on a topic that reports flights again and again."""
+    use_utc(spark)
+    run = work_dir or new_run_dir(spark, "flight_state")
+    messages = read_topic(spark, _topic(root, "flight_updates"))
+    keep_flight_state(messages, f"{run}/flight_state", f"{run}/checkpoints/state")
+    return read_flight_state(spark, f"{run}/flight_state")
+
+
+def topic_partition_progress(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Per topic partition what was landed, which offsets are missing and where to resume."""
+    run = work_dir or new_run_dir(spark, "partition_progress")
+    land_pages(spark, _topic(root, "flight_updates"), f"{run}/pages", f"{run}/checkpoints/pages")
+    return partition_progress(read_bronze(spark, f"{run}/pages"))
+
+
+def late_rows_refresh_effect(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Gold rows per date before and after a refresh with the late bronze rows alone."""
+    use_utc(spark)
+    run = work_dir or new_run_dir(spark, "refresh_effect")
+    gold = _gold_from_loaded(spark, root, run)
+    late = silver_rows(read_table(spark, root, "flight_records")).where(F.col("flight_date") <= F.lit(gold.mark()))
+    before = write_snapshot(rows_per_date(gold.read()), f"{run}/rows_before")
+    gold.refresh(late)
+    return refresh_effect(before, rows_per_date(gold.read()), late)

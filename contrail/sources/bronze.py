@@ -1,52 +1,26 @@
 """Bronze folders of JSON array files, as older landing jobs wrote them.
 
-Each file holds one indented JSON array of flight (or schedule) records.
-Files are read with the declared schema in multi-line mode, so each array
-element becomes one row; the folder is not read recursively.  A malformed
-file (cut off, not JSON) does not stop the read: its text lands in
-``_corrupt_record`` and is set aside with its file name, and every good file
-goes on.  Empty files and empty arrays give no rows.
+A file is one row with its name, when it landed and its whole text, so a file
+that cannot be parsed is set aside alone and every other one goes on.
+``contrail.operators.files`` turns the texts into records.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
+from pyspark.sql.streaming import DataStreamReader
 
-from contrail.schemas import FLIGHT_RECORD, SCHEDULE_RECORD
 
-CORRUPT = "_corrupt_record"
+def read_bronze_files(reader: DataFrameReader | DataStreamReader, folder: str, glob: str = "*.json") -> DataFrame:
+    """``file_id, file_name, landed_at, content`` of each file of a folder, not of those below it.
 
-
-def _read(spark: SparkSession, folder: str, schema: T.StructType, glob: str) -> DataFrame:
-    with_corrupt = T.StructType(schema.fields + [T.StructField(CORRUPT, T.StringType())])
-    return (
-        spark.read.schema(with_corrupt)
-        .option("multiLine", True)
-        .option("mode", "PERMISSIVE")
-        .option("columnNameOfCorruptRecord", CORRUPT)
-        .option("pathGlobFilter", glob)
-        .option("recursiveFileLookup", False)
-        .json(folder)
-        .withColumn("landed_file", F.regexp_extract(F.col("_metadata.file_path"), r"([^/]+)$", 1))
-    )
-
-
-def read_bronze_files(
-    spark: SparkSession, folder: str, schema: T.StructType = FLIGHT_RECORD, glob: str = "*.json"
-) -> tuple[DataFrame, DataFrame]:
-    """``(records, rejected)`` of a bronze folder.
-
-    ``records`` has the schema's columns and ``landed_file``; ``rejected`` has
-    ``landed_file`` and the raw text of each malformed file.
+    ``reader`` is ``spark.read``, or ``spark.readStream`` to get each file once.
     """
-    raw = _read(spark, folder, schema, glob).cache()
-    records = raw.where(F.col(CORRUPT).isNull()).drop(CORRUPT)
-    rejected = raw.where(F.col(CORRUPT).isNotNull()).select("landed_file", F.col(CORRUPT).alias("text"))
-    return records, rejected
-
-
-def read_schedule_files(spark: SparkSession, folder: str, glob: str = "*.json") -> tuple[DataFrame, DataFrame]:
-    """``(records, rejected)`` of a bronze folder of schedule arrays."""
-    return read_bronze_files(spark, folder, SCHEDULE_RECORD, glob)
+    files = reader.option("pathGlobFilter", glob).option("recursiveFileLookup", False)
+    return files.text(folder, wholetext=True).select(
+        F.xxhash64("_metadata.file_path").alias("file_id"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("landed_at"),
+        F.col("value").alias("content"),
+    )

@@ -10,6 +10,7 @@ executor lost mid-batch is retried without duplicating rows.
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,14 +18,18 @@ from pyspark.sql.streaming import StreamingQuery
 
 from contrail.functions.text import as_instant, instant_literal, instant_of
 from contrail.functions.zones import zone_city
+from contrail.operators.files import file_records, unreadable_files
 from contrail.operators.flatten import quarantined, silver_rows
 from contrail.operators.pages import history_records, nested_records, schedule_records
 from contrail.schemas import PARTITION_COLUMNS
+from contrail.sources.gold import clustered
 from contrail.streaming.topics import Topic, read_topic
 
 log = logging.getLogger(__name__)
 
 INGESTED_AT = "ingested_at"
+# The innermost partition of tables that a stream writes batch by batch.
+BATCH = "batch"
 
 
 def run_to_end(query: StreamingQuery) -> StreamingQuery:
@@ -36,7 +41,37 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
     return query
 
 
-def _land(records: DataFrame, bronze_path: str, checkpoint: str, name: str) -> StreamingQuery:
+def for_each_batch(
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, name: str
+) -> StreamingQuery:
+    """Hand each batch of a stream and its number to ``write`` until none is left."""
+    query = (
+        stream.writeStream.foreachBatch(write)
+        .option("checkpointLocation", checkpoint)
+        .queryName(name)
+        .trigger(availableNow=True)
+        .start()
+    )
+    return run_to_end(query)
+
+
+def replace_batch(rows: DataFrame, number: int, path: str, partitions: Sequence[str] = ()) -> None:
+    """Write what a batch gives into its own partitions, in few files for each.
+
+    A batch that is repeated after a failure replaces what it wrote before.
+    """
+    ordered = clustered(rows, list(partitions)) if partitions else rows
+    (
+        ordered.withColumn(BATCH, F.lit(number).cast("long"))
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(*partitions, BATCH)
+        .parquet(path)
+    )
+
+
+def land(records: DataFrame, bronze_path: str, checkpoint: str, name: str) -> StreamingQuery:
+    """Append a stream's rows to bronze, stamped with the time."""
     stamped = records.withColumn(INGESTED_AT, F.current_timestamp())
     query = (
         stamped.writeStream.format("parquet")
@@ -57,7 +92,7 @@ def land_history_pages(
     Bronze rows are ``msg_id, data_pos, flight_date, record, ingested_at``,
     with the record kept as its JSON text.
     """
-    return _land(history_records(read_topic(spark, topic)), bronze_path, checkpoint, "history_landing")
+    return land(history_records(read_topic(spark, topic)), bronze_path, checkpoint, "history_landing")
 
 
 def land_schedule_records(
@@ -70,7 +105,7 @@ def land_schedule_records(
     ``run_date`` keeps the date of the run that fetched them.
     """
     records = schedule_records(read_topic(spark, topic)).withColumn("run_date", F.lit(run_date).cast("string"))
-    return _land(records, bronze_path, checkpoint, "schedule_landing")
+    return land(records, bronze_path, checkpoint, "schedule_landing")
 
 
 def read_bronze(spark: SparkSession, bronze_path: str) -> DataFrame:
@@ -84,41 +119,49 @@ def bronze_stream(spark: SparkSession, bronze_path: str, like: DataFrame | None
     return spark.readStream.schema(schema).parquet(bronze_path)
 
 
-def convert_to_silver(
-    nested: DataFrame,
-    keys: list[str],
-    silver_path: str,
-    quarantine_path: str,
-    checkpoint_root: str,
+def _write_silver(
+    nested: DataFrame, number: int, keys: Sequence[str], silver_path: str, quarantine_path: str, keep: Sequence[str] = ()
 ) -> None:
+    replace_batch(silver_rows(nested, keep), number, silver_path, PARTITION_COLUMNS)
+    replace_batch(quarantined(nested, keys), number, quarantine_path)
+
+
+def convert_to_silver(
+    nested: DataFrame, keys: Sequence[str], silver_path: str, quarantine_path: str, checkpoint: str
+) -> StreamingQuery:
     """Stream nested records into typed silver and set aside those without a flight date.
 
     ``nested`` is a streaming DataFrame in the nested flight layout plus
     ``keys``.  Silver is Parquet partitioned by ``year, month, day``; the
-    quarantine holds ``keys, flight_date, reason``.  Each record is converted
-    once: the checkpoints remember the bronze files already read.
+    quarantine holds ``keys, flight_date, reason``.  Each record is read and
+    converted once: the checkpoint remembers the bronze files already read.
     """
-    silver = silver_rows(nested)
-    q1 = (
-        silver.writeStream.format("parquet")
-        .option("path", silver_path)
-        .option("checkpointLocation", f"{checkpoint_root}/silver")
-        .partitionBy(*PARTITION_COLUMNS)
-        .queryName("silver")
-        .trigger(availableNow=True)
-        .start()
-    )
-    q2 = (
-        quarantined(nested, keys)
-        .writeStream.format("parquet")
-        .option("path", quarantine_path)
-        .option("checkpointLocation", f"{checkpoint_root}/quarantine")
-        .queryName("quarantine")
-        .trigger(availableNow=True)
-        .start()
-    )
-    run_to_end(q1)
-    run_to_end(q2)
+
+    def write(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        _write_silver(batch, number, keys, silver_path, quarantine_path)
+        batch.unpersist()
+
+    return for_each_batch(nested, write, checkpoint, "silver")
+
+
+def convert_files_to_silver(
+    files: DataFrame, silver_path: str, quarantine_path: str, unreadable_path: str, checkpoint: str
+) -> StreamingQuery:
+    """``convert_to_silver`` for a stream of bronze files, each the text of a JSON array.
+
+    Rows keep ``file_id`` and ``file_pos``.  Files that cannot be read are
+    listed at ``unreadable_path`` and stay where they are.
+    """
+    keys = ["file_id", "file_pos"]
+
+    def write(batch: DataFrame, number: int) -> None:
+        batch.persist()
+        replace_batch(unreadable_files(batch), number, unreadable_path)
+        _write_silver(nested_records(file_records(batch), keys), number, keys, silver_path, quarantine_path, keys)
+        batch.unpersist()
+
+    return for_each_batch(files, write, checkpoint, "files_to_silver")
 
 
 def history_bronze_to_nested(bronze: DataFrame) -> DataFrame:

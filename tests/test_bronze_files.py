@@ -1,11 +1,18 @@
-"""Reading bronze folders of JSON array files, bad files included."""
+"""Bronze folders of JSON array files, bad files included."""
 
 from __future__ import annotations
 
 import json
 import os
 
-from contrail.sources.bronze import read_bronze_files, read_schedule_files
+from pyspark.sql import functions as F
+
+from contrail.operators.files import dated_schedule_features, file_records, unreadable_files
+from contrail.sources.bronze import read_bronze_files
+from contrail.streaming.landing import convert_files_to_silver
+
+RECORDS = [{"flight_date": "2026-01-21", "departure": {"iata": "AAA", "delay": 4}, "extra": 1},
+           {"flight_date": None, "arrival": None}]
 
 
 def write(folder, name, text):
@@ -14,23 +21,38 @@ def write(folder, name, text):
         fh.write(text)
 
 
-def test_arrays_empty_and_broken_files(spark, work):
-    records = [{"flight_date": "2026-01-21", "departure": {"iata": "AAA", "delay": 4}, "extra": 1},
-               {"flight_date": None, "arrival": None}]
-    write(work, "flights_a.json", json.dumps(records, indent=2))
-    write(work, "flights_b.json", "[]")
-    write(work, "flights_c.json", "")
+def test_a_file_cut_anywhere_gives_no_records(spark):
+    text = json.dumps(RECORDS, indent=2)
+    # Made up for the test: the same file cut off at every place, and JSON that is no array.
+    texts = [text[:k] for k in range(len(text))] + ['{"a": 1}', "null", text, "[]"]
+    files = spark.createDataFrame([(k, f"{k}.json", t) for k, t in enumerate(texts)], "file_id long, file_name string, content string")
+    assert {r.file_id for r in file_records(files).collect()} == {len(texts) - 2}
+    assert {r.file_id for r in unreadable_files(files).collect()} == set(range(len(texts) - 2))
+
+
+def test_folder_to_silver_converts_no_file_twice(spark, work):
+    folder = f"{work}/bronze"
+    write(folder, "flights_a.json", json.dumps(RECORDS, indent=2))
+    write(folder, "flights_b.json", "[]")
     # Made up for the test: a file cut off mid-way.
-    write(work, "flights_d.json", '[{"flight_date": "2026-01-2')
-    write(os.path.join(work, "nested"), "flights_e.json", json.dumps(records))
-    good, bad = read_bronze_files(spark, work)
-    rows = sorted(good.collect(), key=lambda r: str(r.flight_date))
-    assert [(r.landed_file, r.flight_date) for r in rows] == [("flights_a.json", "2026-01-21"), ("flights_a.json", None)]
-    assert rows[0].departure.delay == "4" and rows[1].arrival is None
-    assert [r.landed_file for r in bad.collect()] == ["flights_d.json"]
-
-
-def test_schedule_arrays(spark, work):
-    write(work, "future_a.json", json.dumps([{"arrival": {"iataCode": "CBK", "scheduledTime": "07:30"}}]))
-    good, bad = read_schedule_files(spark, work)
-    assert [r.arrival.iataCode for r in good.collect()] == ["CBK"] and bad.count() == 0
+    write(folder, "flights_c.json", '[{"flight_date": "2026-01-2')
+    write(os.path.join(folder, "nested"), "flights_d.json", json.dumps(RECORDS))
+    out = [f"{work}/{name}" for name in ("silver", "quarantine", "unreadable")]
+
+    def counts():
+        convert_files_to_silver(read_bronze_files(spark.readStream, folder), *out, f"{work}/checkpoint")
+        return [spark.read.parquet(path).count() for path in out]
+
+    assert counts() == [1, 1, 1]
+    assert counts() == [1, 1, 1]
+    write(folder, "flights_e.json", json.dumps(RECORDS * 3))
+    assert counts() == [4, 4, 1]
+    assert {r.dept_airport_delay for r in spark.read.parquet(out[0]).collect()} == {4.0}
+
+
+def test_schedule_files_keep_the_date_of_their_own_landing(spark):
+    record = lambda hour: json.dumps([{"flight": {"number": "7"}, "arrival": {"scheduledTime": hour}}, {"flight": None}])
+    rows = [(1, "2026-01-21 23:59:59", record("07:30")), (2, "2026-01-21 10:00:00", record("09:30")), (3, "2026-01-22 00:00:00", record("11:30"))]
+    files = spark.createDataFrame(rows, "file_id long, landed string, content string")
+    got = dated_schedule_features(files.withColumn("landed_at", F.col("landed").cast("timestamp"))).collect()
+    assert sorted((str(r.target_date), r.flight_number, r.arr_hour, r.day) for r in got) == [("2026-01-29", "7", 7, 29), ("2026-01-30", "7", 11, 30)]

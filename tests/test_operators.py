@@ -268,3 +268,17 @@ def test_paginate_a_hot_group_keeps_order_and_every_row(spark):
         assert [p for p, _, _ in items] == list(range(0, len(order), 64))
         assert [o for _, page, _ in items for o in page] == order
         assert all(t == len(order) for _, _, t in items)
+
+
+def test_forecast_errors_count_only_known_delays(spark):
+    day, later = dt.date(2026, 1, 29), dt.date(2026, 1, 30)
+    forecasts = spark.createDataFrame(
+        [(day, "1", 10.0), (day, "2", 0.0), (day, "3", 5.0), (later, "1", 7.0)],
+        "target_date date, flight_number string, score double",
+    )
+    outcomes = spark.createDataFrame(
+        [(day, "1", 6.0), (day, "2", 2.0), (day, "3", None), (day, "4", 1.0)],
+        "flight_date date, flight_number string, arr_delay double",
+    )
+    got = {r.target_date: tuple(r)[1:] for r in reports.forecast_errors(forecasts, outcomes).collect()}
+    assert got == {day: (3, 2, 4.0, 1.0, 3.0, 10.0**0.5), later: (1, 0, None, None, None, None)}

@@ -7,8 +7,15 @@ import json
 
 from contrail.operators import pages
 from contrail.schemas import MESSAGE
-from contrail.streaming.landing import city_counts_stream, land_history_pages, land_schedule_records, read_bronze
-from contrail.streaming.topics import Topic
+from contrail.streaming.landing import (
+    city_counts_stream,
+    land_history_pages,
+    land_schedule_records,
+    read_bronze,
+    replace_batch,
+)
+from contrail.streaming.topics import Topic, read_topic
+from contrail.streaming.updates import keep_flight_state, land_pages, partition_progress, read_flight_state
 
 
 def page(zone, scheduled, n=1):
@@ -62,3 +69,42 @@ def test_city_counts_stream_equals_batch_after_restart(spark, work):
     city_counts_stream(spark, topic, as_of, counts, ckpt)
     city_counts_stream(spark, topic, as_of, counts, ckpt)
     assert {r.city: r.flight_count for r in spark.read.parquet(counts).collect()} == {"Tokyo": 3, "Paris": 4}
+
+
+def updates(spark, folder, start, pages_of):
+    """Messages of made-up reports: (status, arrival delay) of flight 7 per message."""
+    flight = lambda status, delay: {"flight_date": "2026-01-30", "flight_status": status,
+                                    "flight": {"number": "7"}, "arrival": {"delay": delay}}
+    write_messages(spark, folder, start, [json.dumps({"data": [flight(*r) for r in reports]}) for reports in pages_of])
+
+
+def test_flight_state_keeps_the_newest_report_over_restarts(spark, work):
+    topic, path, ckpt = Topic(path=f"{work}/topic"), f"{work}/state", f"{work}/ckpt"
+    state = lambda: [(r.flight_status, r.arr_delay, r.reports) for r in read_flight_state(spark, path).collect()]
+    updates(spark, topic.path, 0, [[], [("active", 1)], [("landed", 5), ("landed", None)]])
+    keep_flight_state(read_topic(spark, topic), path, ckpt)
+    assert state() == [("landed", None, 3)]
+    keep_flight_state(read_topic(spark, topic), path, ckpt)
+    assert state() == [("landed", None, 3)]
+    updates(spark, topic.path, 10, [[("scheduled", 2)]])
+    keep_flight_state(read_topic(spark, topic), path, ckpt)
+    assert state() == [("landed", None, 4)]
+    updates(spark, topic.path, 20, [[], [], [], [("landed", 9)]])
+    keep_flight_state(read_topic(spark, topic), path, ckpt)
+    assert state() == [("landed", 9.0, 5)]
+
+
+def test_a_repeated_batch_replaces_what_it_wrote(spark, work):
+    rows = spark.createDataFrame([(1, 5), (2, 5)], "day int, value int")
+    for number in (0, 1, 1):
+        replace_batch(rows, number, work + "/table", ["day"])
+    assert spark.read.parquet(work + "/table").count() == 4
+
+
+def test_partition_progress_over_restarts(spark, work):
+    topic = Topic(path=f"{work}/topic")
+    for start in (0, 4):
+        updates(spark, topic.path, start, [[], [("active", 1)] * 2])
+        land_pages(spark, topic, f"{work}/pages", f"{work}/ckpt")
+    [row] = partition_progress(read_bronze(spark, f"{work}/pages")).drop("last_published_at").collect()
+    assert tuple(row) == (0, 4, 4, 2, 0, 5, 2, 6)
