@@ -65,6 +65,20 @@ def with_clock_features(rows: DataFrame) -> DataFrame:
     )
 
 
+def flight_inputs(typed: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns and the seven model inputs of typed flights, as the model learned them from gold."""
+    return typed.select(
+        *keep,
+        F.col("airline_name").alias("airline"),
+        F.col("dept_airport_iata").alias("dep_airport"),
+        F.col("arr_airport_iata").alias("arr_airport"),
+        utc_hour("dept_scheduled").alias("dep_hour"),
+        utc_hour("arr_scheduled").alias("arr_hour"),
+        "month",
+        "day",
+    )
+
+
 def target_date_of(as_of: str | dt.date, horizon_days: int = DEFAULT_HORIZON_DAYS) -> dt.date:
     """The date a forecast run is for: ``as_of`` plus the horizon."""
     if isinstance(as_of, str):

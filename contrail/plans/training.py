@@ -25,7 +25,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from contrail.operators import encoding, features, model, sampling
-from contrail.operators.flatten import typed_from_gold_text
+from contrail.operators.flatten import RECORD_KEYS, typed_from_gold_text, typed_from_records
+from contrail.operators.reports import mark_of
 from contrail.schemas import MODEL_COLUMNS
 from contrail.session import new_run_dir, shared_dir, use_utc
 from contrail.sources.catalog import ROW_KEY, read_table, with_row_key
@@ -111,8 +112,7 @@ def feature_encoding_fit(spark: SparkSession, root: str, work_dir: str | None =
     run = work_dir or new_run_dir(spark, "feature_encoding")
     encoder = fitted_encoder_path(spark, root, run)
     encoded = encoding.encode(encoder, _time_rows(spark, root), keep=["arr_delay"])
-    snap = write_snapshot(encoded.select("features", "arr_delay"), f"{run}/model_encoded")
-    return snap
+    return encoding.as_arrays(write_snapshot(encoded.select("features", "arr_delay"), f"{run}/model_encoded"))
 
 
 def model_path(spark: SparkSession, root: str, job: str, work_dir: str | None = None) -> str:
@@ -167,6 +167,30 @@ def delay_model_training(
     return result
 
 
+def model_scores_reload(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    settings: model.BoosterSettings = model.BoosterSettings(),
+) -> DataFrame:
+    """Score the flights after the gold mark with a new model and with the same model as saved.
+
+    Both scores of a flight must be equal, or a later session would forecast differently.
+    """
+    use_utc(spark)
+    run = work_dir or new_run_dir(spark, "scores_reload")
+    rows = write_snapshot(_time_rows(spark, root), f"{run}/model_features_time")
+    train = sampling.with_split(rows, [ROW_KEY], TRAIN_FRACTION).where(F.col("split") == "train")
+    path = model_path(spark, root, "delay_model_training", work_dir)
+    fitted = model.train_and_save(train, path, settings)
+    landed = typed_from_records(read_table(spark, root, "flight_records"), RECORD_KEYS)
+    later = landed.where(F.col("arr_delay").isNotNull() & (F.col("flight_date") > mark_of(read_table(spark, root, "loaded_flights"))))
+    scored = features.flight_inputs(later, [*RECORD_KEYS, "arr_delay"])
+    for unit, name in ((fitted, "score"), (encoding.load_model(path), "reloaded_score")):
+        scored = unit.transform(scored).select(*scored.columns, F.col("prediction").alias(name))
+    return write_snapshot(scored.select(*RECORD_KEYS, "arr_delay", "score", "reloaded_score"), f"{run}/scores")
+
+
 def weekly_model_retrain(
     spark: SparkSession,
     root: str,

@@ -91,3 +91,11 @@ def test_gold_sql_and_preview(spark, sf0001):
 
     assert ingest.gold_adhoc_sql(spark, sf0001, "SELECT count(*) n FROM gold").first().n > 0
     assert dashboard.gold_preview(spark, sf0001).count() == 10
+
+
+def test_a_reloaded_model_scores_later_flights_alike(spark, sf0001, work):
+    from contrail.operators.model import BoosterSettings
+
+    rows = training.model_scores_reload(spark, sf0001, work_dir=work, settings=BoosterSettings(trees=3, depth=3)).collect()
+    assert len(rows) == len({(r.landed_file, r.file_pos) for r in rows}) > 0
+    assert all(math.isfinite(r.score) and r.score == r.reloaded_score for r in rows)

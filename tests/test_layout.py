@@ -8,7 +8,7 @@ import pytest
 from compare import spark_rows
 from contrail.plans import ingest, reports, training
 
-TABLES = ["flight_records", "flight_messages", "schedule_messages", "loaded_flights"]
+TABLES = ["flight_records", "flight_messages", "schedule_messages", "loaded_flights", "flight_updates", "flight_files"]
 
 
 @pytest.fixture(scope="module")
@@ -30,6 +30,9 @@ def split_root(spark, sf0001, tmp_path_factory):
         ingest.stream_schedule_records,
         ingest.busiest_cities_stream,
         ingest.daily_history_load,
+        ingest.flight_files_to_silver,
+        ingest.latest_flight_state,
+        ingest.topic_partition_progress,
         training.train_test_split,
         training.feature_extraction,
         lambda spark, root: training.downsample_large(spark, root, threshold=10),
@@ -42,3 +45,10 @@ def test_same_rows_from_one_file_and_several(spark, sf0001, split_root, query):
 def test_audit_rerun_adds_no_pages(spark, sf0001, work):
     first = reports.page_audit_log(spark, sf0001, work_dir=work).count()
     assert reports.page_audit_log(spark, sf0001, work_dir=work).count() == first > 0
+
+
+def test_many_bronze_files_give_few_silver_files(spark, sf0001, work):
+    records = spark.read.parquet(f"{sf0001}/flight_records.parquet")
+    records.repartition(16).write.parquet(f"{work}/root/flight_records.parquet")
+    silver = ingest.silver_flatten_history(spark, f"{work}/root", work_dir=f"{work}/run")
+    assert len(silver.inputFiles()) == silver.select("year", "month", "day").distinct().count() > 1
