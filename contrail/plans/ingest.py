@@ -85,7 +85,8 @@ def quarantine_bad_records(spark: SparkSession, root: str, work_dir: str | None
     use_utc(spark)
     run = work_dir or new_run_dir(spark, "quarantine")
     _, quarantine = _records_to_silver(spark, root, run)
-    return spark.read.schema("landed_file string, file_pos int, flight_date string, reason string").parquet(quarantine)
+    rows = spark.read.schema("landed_file string, file_pos int, flight_date string, reason string").parquet(quarantine)
+    return rows.select(*RECORD_KEYS, "flight_date", "reason")
 
 
 def _gold_from_loaded(spark: SparkSession, root: str, run: str) -> GoldTable:
