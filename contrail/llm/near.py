@@ -9,8 +9,10 @@ about once in 200,000 times.
 Groups of copies can be large, so pairs are found in two steps.  Every bucket
 first links its members to one centre.  What the confirmed links have not
 joined is then compared by longer signatures, in blocks, and only pairs that
-may still reach the threshold go on.  Every link is confirmed on the full
-sets, and documents with equal sets are compared as one.
+may still reach the threshold go on; by calculation this passes over a pair at
+exactly 0.75 about once in 30,000 times, and hardly ever one above 0.77.  Every
+link is confirmed on the full sets, and documents with equal sets are compared
+as one.
 """
 
 from __future__ import annotations
@@ -57,9 +59,13 @@ def signature(found: np.ndarray, permutations: int = PERMUTATIONS) -> np.ndarray
     return np.concatenate([least, most])
 
 
+def _buckets(values: np.ndarray) -> np.ndarray:
+    """The bucket of every band of a signature."""
+    return mixed_bits((values.reshape(BANDS, -1) * _IN_BAND).sum(axis=1) + np.arange(BANDS, dtype=np.uint64)).view(np.int64)
+
+
 def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per document: its set's size and digest, and its buckets."""
-    numbers = np.arange(BANDS, dtype=np.uint64)
     for batch in batches:
         sizes, digests, bands = [], [], []
         for text in byte_views(batch["text"]):
@@ -68,9 +74,8 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if not len(found):
                 digests.append(None), bands.append(None)
                 continue
-            values = signature(found)
             digests.append(hashlib.blake2b(found.tobytes(), digest_size=16).digest())
-            bands.append(mixed_bits((values.reshape(BANDS, -1) * _IN_BAND).sum(axis=1) + numbers).view(np.int64))
+            bands.append(_buckets(signature(found)))
         yield pa.record_batch(
             [
                 batch["doc_id"].cast(pa.int64()),
@@ -83,17 +88,19 @@ def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _with_sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Add a byte of each value of the longer signature."""
+    """Add the text's buckets and a byte of each value of the longer signature."""
     for batch in batches:
-        values = [signature(shingles(text), LONG) >> np.uint64(20) for text in byte_views(batch["text"])]
-        sketches = [v.astype(np.uint8).tobytes() for v in values]
+        sketches = []
+        for text in byte_views(batch["text"]):
+            values = signature(shingles(text), LONG)
+            buckets = _buckets(values.reshape(2, LONG)[:, :PERMUTATIONS].ravel())
+            sketches.append(buckets.tobytes() + (values >> np.uint64(20)).astype(np.uint8).tobytes())
         yield pa.record_batch([*batch.columns, pa.array(sketches, pa.binary())], ["node", "text", "sketch"])
 
 
 def _close_pairs(threshold: float):
     """Pairs of a block that are not joined yet and whose signatures may reach the threshold."""
     values = 2 * LONG
-    in_bands = np.arange(values) % LONG < PERMUTATIONS
     least = values * (threshold - MARGIN * (threshold * (1 - threshold) / values) ** 0.5)
 
     def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,10 +109,11 @@ def _close_pairs(threshold: float):
                 members = row["members"]
                 nodes, roots, sides = (np.array([m[k] for m in members]) for k in ("node", "root", "side"))
                 sketches = np.frombuffer(b"".join(m["sketch"] for m in members), np.uint8).reshape(len(members), -1)
+                buckets, sketches = np.ascontiguousarray(sketches[:, :-values]).view(np.int64), sketches[:, -values:]
                 for k in range(len(members)):
                     others = np.flatnonzero((roots != roots[k]) & (nodes > nodes[k]) & ((sides != sides[k]) | row["within"]))
                     equal = sketches[others] == sketches[k]
-                    met = equal[:, in_bands].reshape(len(others), BANDS, BAND_VALUES).all(axis=2)
+                    met = buckets[others] == buckets[k]
                     # A pair that shares several buckets is taken in the first of them.
                     chosen = others[(equal.sum(axis=1) >= least) & (met.argmax(axis=1) == row["band"])]
                     if len(chosen):

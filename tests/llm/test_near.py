@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import random
 
+import pyarrow as pa
+
 from contrail.llm import near, queries
 from contrail.llm.links import components
 
@@ -55,6 +57,25 @@ def test_large_group_near_the_threshold(spark, documents):
     assert sorted(map(tuple, got.collect())) == brute_force([r[:2] for r in rows])
 
 
+def test_a_pair_is_taken_in_one_of_its_buckets():
+    """1,500 pairs at a similarity of 0.77, each shown in every bucket that it shares."""
+    texts = []
+    for k in range(1500):
+        words = [f"{k}w{n}" for n in range(120)]
+        texts.append(" ".join(words))
+        words[20] = words[60] = words[100] = "x"
+        texts.append(" ".join(words))
+    batch = pa.record_batch([pa.array(range(3000)), pa.array(texts)], ["doc_id", "text"])
+    bands = [b for found in near._sketches([batch]) for b in found["bands"].to_pylist()]
+    sketches = [s for found in near._with_sketch([batch]) for s in found["sketch"].to_pylist()]
+    blocks = []
+    for a in range(0, 3000, 2):
+        members = [{"node": n, "root": n, "side": 0, "sketch": sketches[n]} for n in (a, a + 1)]
+        blocks += [{"band": k, "members": members, "within": True} for k in range(near.BANDS) if bands[a][k] == bands[a + 1][k]]
+    taken = [(r["a"], r["b"]) for found in near._close_pairs(0.75)([pa.RecordBatch.from_pylist(blocks)]) for r in found.to_pylist()]
+    assert sorted(taken) == [(a, a + 1) for a in range(0, 3000, 2)]
+
+
 def test_odd_rows(spark, documents, odd):
     rows = [(1, None, "a"), (2, "", "a"), (3, " \t", "a"), (4, "a b", "a"), (5, "A  B", "b"), (6, "a b c", "a"), (None, "a b", "a")]
     got = near.near_duplicates(documents(rows).selectExpr("*", "1 as node", "2 as bands"))
