@@ -4,8 +4,9 @@ The pages of a host are merged into one tree of styles: a node is a place in
 the markup, and it gathers what the pages show there.  A node where pages show
 ever different text or markup matters; one that repeats itself from page to
 page is furniture.  Entropy measures that, from 0 (always the same) to 1 (never
-twice the same).  Markup that names its purpose, such as a menu, a form or an
-article, is taken at its word; the tree decides about the rest.
+twice the same).  An article's markup adds some weight to what it holds, which
+settles nodes that were seen on too few pages.  Markup that names another
+purpose, such as a menu or a form, is taken at its word.
 """
 
 from __future__ import annotations
@@ -43,6 +44,9 @@ ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h2
 #: Tasks over which the pages of one host are dealt, at most.
 SALTS = 256
 
+#: Importance of a node seen on too few pages, and what an article's markup adds within or takes from the rest.
+UNKNOWN, ARTICLE = 0.5, 0.25
+
 
 class _Blocks(HTMLParser):
     """Parts a page into blocks of text: (node, whether in an article, text, markup within)."""
@@ -107,20 +111,24 @@ class _Blocks(HTMLParser):
 
 
 def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """What each page shows at each node: hashes of the text and of the markup within."""
+    """What each page shows at each node: a hash of all texts there and one of the markup within."""
     for batch in batches:
         out: list[tuple] = []
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
-            for node, article, text, style in _Blocks(html.as_py() or "").blocks:
-                if not article:
-                    out += [(host, node, False, xxhash.xxh3_64_intdigest(text) >> 1), (host, node, True, style)]
+            shown: dict = {}
+            for node, _, text, style in _Blocks(html.as_py() or "").blocks:
+                texts, styles = shown.setdefault(node, (xxhash.xxh3_64(), xxhash.xxh3_64()))
+                texts.update(text + "\n")
+                styles.update(style.to_bytes(8))
+            for node, hashes in shown.items():
+                out += [(host, node, is_style, h.intdigest() >> 1) for is_style, h in zip((False, True), hashes)]
         columns = list(zip(*out)) or [[]] * 4
         kinds = [pa.string(), pa.int64(), pa.bool_(), pa.int64()]
         yield pa.record_batch([pa.array(list(c), k) for c, k in zip(columns, kinds)], ["host", "node", "is_style", "shown"])
 
 
 def node_importance(pages: DataFrame) -> DataFrame:
-    """``host``, ``node``, how often it is ``seen`` and its ``importance``, from ``host`` and ``html``.
+    """``host``, ``node``, the pages on which it is ``seen`` and its ``importance``, from ``host`` and ``html``.
 
     A node's importance is the larger of the entropies of its texts and of its
     markup, as a share of the most that so many pages can have.
@@ -133,13 +141,27 @@ def node_importance(pages: DataFrame) -> DataFrame:
     return spread.groupBy("host", "node").agg(F.max("seen").alias("seen"), F.max(F.coalesce(entropy, F.lit(1.0))).alias("importance"))
 
 
+def _main_text(blocks: list[tuple], importance: dict, least: float) -> str:
+    """The blocks of a page that matter, given the importance of its site's nodes."""
+    sizes = {True: 0, False: 0}
+    for node, article, text, _ in blocks:
+        if importance.get(node, UNKNOWN) >= least:
+            sizes[article] += len(text)
+    # An article with less text than the rest is a teaser and says nothing about the rest.
+    outside = -ARTICLE if sizes[True] and sizes[True] >= sizes[False] else 0
+    chosen = [text for node, article, text, _ in blocks if importance.get(node, UNKNOWN) + (ARTICLE if article else outside) >= least]
+    # Where a site has only copies of one page, no node differs, and the markup is all there is to go by.
+    return " ".join(chosen or [text for _, article, text, _ in blocks if article])
+
+
 def main_texts(pages: DataFrame, least_importance: float = 0.5, least_seen: int = 5) -> DataFrame:
     """The main text of every page: ``page_id``, ``url``, ``text``, ``n_chars``.
 
-    A page that marks its article gives the article.  Any other gives all that
-    is not marked as something else, without the nodes that its host has shown
-    at least ``least_seen`` times with less than ``least_importance``.  White
-    space within a block becomes one space, and one space joins the blocks.
+    A page gives the nodes of at least ``least_importance``, as measured where
+    its host has shown them on at least ``least_seen`` pages.  Text in an
+    article may have a little less; next to an article that holds most of the
+    page's text, other text needs a little more.  White space within a block
+    becomes one space, and one space joins the blocks.
 
     One row per input row.  A null or empty page gives an empty text, as does
     one with nothing but furniture.  Pages without a host form a site of their
@@ -147,21 +169,18 @@ def main_texts(pages: DataFrame, least_importance: float = 0.5, least_seen: int
     columns are ignored.
     """
     read = pages.select("page_id", "url", F.col("html").cast("string"), host_of(F.col("url")).alias("host"))
-    low = node_importance(read).where((F.col("seen") >= least_seen) & (F.col("importance") < least_importance))
+    known = node_importance(read).where(F.col("seen") >= least_seen)
     salts = F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))).alias("salt")
-    site = low.groupBy("host").agg(F.collect_list("node").alias("low")).select("host", "low", salts)
+    nodes = F.map_from_entries(F.collect_list(F.struct("node", "importance"))).alias("nodes")
+    site = known.groupBy("host").agg(nodes).select("host", "nodes", salts)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = []
-            for html, low in zip(batch["html"], batch["low"].to_pylist()):
-                blocks = _Blocks(html.as_py() or "").blocks
-                furniture = set(low or ())
-                chosen = [text for _, article, text, _ in blocks if article]
-                texts.append(" ".join(chosen or [text for node, _, text, _ in blocks if node not in furniture]))
+            pages_nodes = zip(batch["html"], batch["nodes"].to_pylist())
+            texts = [_main_text(_Blocks(html.as_py() or "").blocks, dict(nodes or ()), least_importance) for html, nodes in pages_nodes]
             sizes = pa.array(list(map(len, texts)), pa.int64())
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string()), sizes], ["page_id", "url", "text", "n_chars"])
 
     salted = read.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)).cast("int"))
-    joined = salted.join(site, ["host", "salt"], "left").select(F.col("page_id").cast("long"), "url", "html", "low")
+    joined = salted.join(site, ["host", "salt"], "left").select(F.col("page_id").cast("long"), "url", "html", "nodes")
     return joined.mapInArrow(rows, "page_id long, url string, text string, n_chars long")

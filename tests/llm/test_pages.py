@@ -62,6 +62,19 @@ def test_furniture_goes(spark):
     assert pages.main_texts(spark.createDataFrame([], PAGE)).count() == 0
 
 
+def test_articles_are_weighed(spark):
+    """Made-up sites: one uses articles for teasers only, one repeats a blurb in every article, one has copies of one page."""
+    teaser = "<div>Long story {0} told outside</div><article>More {0}</article>"
+    blurb = "<article><p>Story {0}</p><div>Sign up now</div></article>"
+    copy = "<article>The only story</article><div>Buy more</div>"
+    forms = {"a": teaser, "b": blurb, "c": copy}
+    rows = [(10 * n + k, f"http://{host}.org/{k}", form.format(k)) for n, (host, form) in enumerate(forms.items()) for k in range(8)]
+    rows.append((90, "http://d.org/", teaser.format(90)))
+    got = {r.page_id: r.text for r in pages.main_texts(spark.createDataFrame(rows, PAGE)).collect()}
+    want = {k: f"Long story {k} told outside More {k}" for k in [*range(8), 90]}
+    assert got == want | {10 + k: f"Story {k}" for k in range(8)} | {20 + k: "The only story" for k in range(8)}
+
+
 def test_archives_hold_every_page(spark, odd):
     rows = spark.read.parquet(f"{odd}/pages.parquet").collect()
     stored = {}
