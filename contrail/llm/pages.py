@@ -5,8 +5,10 @@ the markup, and it gathers what the pages show there.  A node where pages show
 ever different text or markup matters; one that repeats itself from page to
 page is furniture.  Entropy measures that, from 0 (always the same) to 1 (never
 twice the same).  An article's markup adds some weight to what it holds, which
-settles nodes that were seen on too few pages.  Markup that names another
-purpose, such as a menu or a form, is taken at its word.
+settles nodes that were seen on too few pages.  Elements with another purpose,
+such as a menu or a form, are taken at their word.  A class or id is only a
+hint, since layouts also name what they surround or lack: it does not count
+where most of the text lies under it.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ INLINE = set(
     "a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q s samp small span strike strong sub sup time tt u var wbr".split()
 )
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-#: Elements, roles, and words in a class or id that mark what is not the main text.
+#: Elements and roles that mark what is not the main text, and words in a class or id that hint at it.
 ASIDE_TAGS = set(
     "aside audio button canvas dialog footer form head iframe menu nav noscript object script select style svg template textarea title video".split()
 )
@@ -46,17 +48,24 @@ SALTS = 256
 
 #: Importance of a node seen on too few pages, and what an article's markup adds within or takes from the rest.
 UNKNOWN, ARTICLE = 0.5, 0.25
+#: Share of the text above which a hint does not count: for elements around an article, and for others.
+AROUND, OTHERS = 0.5, 0.75
 
 
 class _Blocks(HTMLParser):
-    """Parts a page into blocks of text: (node, whether in an article, text, markup within)."""
+    """Parts a page into blocks of text: (node, whether in an article, text, markup within, hints).
+
+    Hints are those of all elements around the block: for each element, its
+    hinting names and whether it lies outside of any article.
+    """
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, bool, str, int]] = []
+        self.blocks: list[tuple[int, bool, str, int, tuple]] = []
+        self.has_article = False
         self.text: list[str] = []
         self.style = xxhash.xxh3_64()
-        self.open = [("", 0, False, False)]  # tag, node, aside, article
+        self.open: list[tuple] = [("", 0, False, False, ())]  # tag, node, aside, article, hints
         self.count: Counter = Counter()
         self.feed(html)
         self.close()
@@ -64,9 +73,9 @@ class _Blocks(HTMLParser):
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        _, node, aside, article = self.open[-1]
+        _, node, aside, article, hints = self.open[-1]
         if text and not aside:
-            self.blocks.append((node, article, text, self.style.intdigest() >> 1))
+            self.blocks.append((node, article, text, self.style.intdigest() >> 1, hints))
         self.text, self.style = [], xxhash.xxh3_64()
 
     def _close(self, tag: str) -> None:
@@ -85,19 +94,23 @@ class _Blocks(HTMLParser):
             return
         given = {k: v or "" for k, v in attrs}
         names = f"{given.get('class', '')} {given.get('id', '')}".lower()
-        words = set(re.findall("[a-z]+", names))
-        _, node, aside, article = self.open[-1]
+        _, node, aside, article, hints = self.open[-1]
         aside = (
             aside
             or tag in ASIDE_TAGS
             or given.get("role", "").lower() in ASIDE_ROLES
             or "hidden" in given
-            or (tag not in ("html", "body") and bool(words & ASIDE_WORDS))
-            or (not article and (tag == "header" or "header" in words))
+            or (not article and tag == "header")
         )
+        if names != " " and tag not in ("html", "body"):
+            words = ASIDE_WORDS if article else ASIDE_WORDS | {"header"}
+            found = frozenset((name, not article) for name in names.split() if not words.isdisjoint(re.findall("[a-z]+", name)))
+            hints = (*hints, found) if found else hints
         if tag not in INLINE:
             node = xxhash.xxh3_64_intdigest(f"{node} {tag} {names}") >> 1
-        self.open.append((tag, node, aside, article or tag in ("article", "main") or given.get("role") == "main"))
+        article = article or tag in ("article", "main") or given.get("role") == "main"
+        self.has_article |= article
+        self.open.append((tag, node, aside, article, hints))
         self.count[tag] += 1
 
     def handle_endtag(self, tag: str) -> None:
@@ -116,7 +129,7 @@ def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
             shown: dict = {}
-            for node, _, text, style in _Blocks(html.as_py() or "").blocks:
+            for node, _, text, style, _ in _Blocks(html.as_py() or "").blocks:
                 texts, styles = shown.setdefault(node, (xxhash.xxh3_64(), xxhash.xxh3_64()))
                 texts.update(text + "\n")
                 styles.update(style.to_bytes(8))
@@ -141,17 +154,30 @@ def node_importance(pages: DataFrame) -> DataFrame:
     return spread.groupBy("host", "node").agg(F.max("seen").alias("seen"), F.max(F.coalesce(entropy, F.lit(1.0))).alias("importance"))
 
 
-def _main_text(blocks: list[tuple], importance: dict, least: float) -> str:
+def _without_asides(page: _Blocks, importance: dict, least: float) -> list[tuple]:
+    """The blocks (node, whether in an article, text) of a page that no hint speaks against."""
+    total, under = 0, Counter()
+    for node, article, text, _, hints in page.blocks:
+        if article == page.has_article and importance.get(node, UNKNOWN) >= least:
+            total += len(text)
+            for name in set().union(*hints):
+                under[name] += len(text)
+    void = {name for name, size in under.items() if size > total * (AROUND if page.has_article and name[1] else OTHERS)}
+    return [(node, article, text) for node, article, text, _, hints in page.blocks if not any(void.isdisjoint(names) for names in hints)]
+
+
+def _main_text(page: _Blocks, importance: dict, least: float) -> str:
     """The blocks of a page that matter, given the importance of its site's nodes."""
+    blocks = _without_asides(page, importance, least)
     sizes = {True: 0, False: 0}
-    for node, article, text, _ in blocks:
+    for node, article, text in blocks:
         if importance.get(node, UNKNOWN) >= least:
             sizes[article] += len(text)
     # An article with less text than the rest is a teaser and says nothing about the rest.
     outside = -ARTICLE if sizes[True] and sizes[True] >= sizes[False] else 0
-    chosen = [text for node, article, text, _ in blocks if importance.get(node, UNKNOWN) + (ARTICLE if article else outside) >= least]
+    chosen = [text for node, article, text in blocks if importance.get(node, UNKNOWN) + (ARTICLE if article else outside) >= least]
     # Where a site has only copies of one page, no node differs, and the markup is all there is to go by.
-    return " ".join(chosen or [text for _, article, text, _ in blocks if article])
+    return " ".join(chosen or [text for _, article, text in blocks if article])
 
 
 def main_texts(pages: DataFrame, least_importance: float = 0.5, least_seen: int = 5) -> DataFrame:
@@ -177,7 +203,7 @@ def main_texts(pages: DataFrame, least_importance: float = 0.5, least_seen: int
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             pages_nodes = zip(batch["html"], batch["nodes"].to_pylist())
-            texts = [_main_text(_Blocks(html.as_py() or "").blocks, dict(nodes or ()), least_importance) for html, nodes in pages_nodes]
+            texts = [_main_text(_Blocks(html.as_py() or ""), dict(nodes or ()), least_importance) for html, nodes in pages_nodes]
             sizes = pa.array(list(map(len, texts)), pa.int64())
             yield pa.record_batch([batch["page_id"], batch["url"], pa.array(texts, pa.string()), sizes], ["page_id", "url", "text", "n_chars"])
 

@@ -75,6 +75,20 @@ def test_articles_are_weighed(spark):
     assert got == want | {10 + k: f"Story {k}" for k in range(8)} | {20 + k: "The only story" for k in range(8)}
 
 
+def test_names_of_layouts_are_hints(spark):
+    """Made-up pages whose main text lies in elements that are named after something else."""
+    bodies = [
+        "<div class='layout no-sidebar'><p>A long story</p><div class=sidebar>b</div></div>",
+        "<div class='has-header'><article>A long story<div class=ad>b</div></article></div><div class=ad>c</div>",
+        "<article><div class='w1 elementor-widget widget-title'>A long</div><div class='w2 elementor-widget'>story</div></article>",
+        "<article></article><div class=ad>b</div>",
+        "<article>A long story</article><div id=comments>One comment that is longer than all of the story</div>",
+    ]
+    table = spark.createDataFrame([(k, f"http://{k}.org/", body) for k, body in enumerate(bodies)], PAGE)
+    got = {r.page_id: r.text for r in pages.main_texts(table).collect()}
+    assert got == dict.fromkeys(range(5), "A long story") | {3: ""}
+
+
 def test_archives_hold_every_page(spark, odd):
     rows = spark.read.parquet(f"{odd}/pages.parquet").collect()
     stored = {}
