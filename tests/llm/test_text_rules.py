@@ -62,6 +62,21 @@ def test_rules_on_odd_tables(spark, documents):
     assert [r.kept for r in quality.judge(table, quality.references(table)).collect()] == [False] * 3
 
 
+def test_rare_languages_are_judged(spark, sf001):
+    """Languages of one document each: made-up prose in two scripts stays, made-up noise goes."""
+    prose = "Mae hen wlad fy nhadau yn annwyl i mi, gwlad beirdd a chantorion enwogion o fri."
+    cyrillic = "Қазақ даласында күн ерте шығады, ал көп адамдар жұмысқа барады және кешке үйге қайтады."
+    noise = "x%%% ### $$$ <<<| &&& a*** b%%% c### %d$$ e&&& |f| g*** ##h i%%% $j$"
+    draw = random.Random(2)
+    texts = [" ".join(draw.choices(words.split(), k=200)) for words in (prose, cyrillic, noise)]
+    rare = spark.createDataFrame([(-1 - k, text, f"rare{k}") for k, text in enumerate(texts)], "doc_id long, text string, lang string")
+    table = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang").union(rare)
+    known = quality.references(table)
+    assert not {"rare0", "rare1", "rare2"} & set(known)
+    got = {r.doc_id: (r.base_failed, r.kept) for r in quality.judge(table, known).where("doc_id < 0").collect()}
+    assert got == {-1: (False, True), -2: (False, True), -3: (False, False)}
+
+
 def test_ids_match_the_public_library():
     plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT, mergeable_ranks=RANKS, special_tokens={})
     codec, draw = bpe.Codec(RANKS), random.Random(3)
