@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from contrail.operators.dashboard import busiest_cities
 from contrail.operators.flatten import RECORD_KEYS, silver_rows, typed_from_gold_text, typed_from_records
 from contrail.operators.reports import refresh_effect, rows_per_date
-from contrail.schemas import TYPED_FLIGHT
+from contrail.schemas import PARTITION_COLUMNS, TYPED_FLIGHT
 from contrail.session import new_run_dir, use_utc
 from contrail.sources.catalog import read_table, table_path
 from contrail.sources.gold import GoldTable, write_snapshot
@@ -149,11 +149,12 @@ def union_batches(spark: SparkSession, root: str) -> DataFrame:
     return old.unionByName(new, allowMissingColumns=True)
 
 
-def gold_describe(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
-    """Columns, types and partitioning of the gold table."""
+def gold_describe(spark: SparkSession, root: str) -> DataFrame:
+    """Columns, types and partitioning that the loaded flights have as a gold table; writes no flights."""
     use_utc(spark)
-    run = work_dir or new_run_dir(spark, "gold_describe")
-    return GoldTable(spark, f"{run}/gold").describe()
+    typed = typed_from_gold_text(read_table(spark, root, "loaded_flights"))
+    rows = [(f.name, f.dataType.simpleString(), f.name in PARTITION_COLUMNS) for f in typed.schema]
+    return spark.createDataFrame(rows, "col_name string, data_type string, is_partition boolean")
 
 
 def gold_adhoc_sql(spark: SparkSession, root: str, query: str = EXAMPLE_GOLD_SQL) -> DataFrame:

@@ -4,10 +4,13 @@ from __future__ import annotations
 
 import math
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from contrail.operators import encoding, forecast
 from contrail.plans import training
+from contrail.schemas import TYPED_FLIGHT
 
 
 def test_weekly_retrain_laws_and_reloaded_model(spark, sf0001, work):
@@ -99,3 +102,11 @@ def test_a_reloaded_model_scores_later_flights_alike(spark, sf0001, work):
     rows = training.model_scores_reload(spark, sf0001, work_dir=work, settings=BoosterSettings(trees=3, depth=3)).collect()
     assert len(rows) == len({(r.landed_file, r.file_pos) for r in rows}) > 0
     assert all(math.isfinite(r.score) and r.score == r.reloaded_score for r in rows)
+
+
+def test_gold_columns_come_from_the_loaded_flights(spark, sf0001, work):
+    from contrail.plans import ingest
+
+    assert [r.col_name for r in ingest.gold_describe(spark, sf0001).collect()] == TYPED_FLIGHT.fieldNames()
+    with pytest.raises(AnalysisException):
+        ingest.gold_describe(spark, work)
