@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.llm import bpe, exact, mixing, near, pages, quality, repeats, sharding, urls, warc
+from contrail.llm import audit, bpe, exact, language_model, mixing, near, negatives, pages, quality, repeats, sharding, urls, warc
 from contrail.session import new_run_dir, shared_dir
 
 MIX_WEIGHTS = [3, 1, 2]
@@ -88,3 +88,21 @@ def archived_pages(spark: SparkSession, root: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, root: str) -> DataFrame:
     """How much of every document an earlier one already holds, and a digest of what is left."""
     return repeats.remove_repeats(_table(spark, root, "documents")).drop("kept")
+
+
+def text_scores(spark: SparkSession, root: str) -> DataFrame:
+    """How likely every text is, by a model that has not seen a fifth of them."""
+    held_out = "crc32(cast(cast(doc_id AS string) AS binary)) % 5 = 1"
+    return language_model.score_texts(_table(spark, root, "documents"), held_out)
+
+
+def source_divergence(spark: SparkSession, root: str) -> DataFrame:
+    """How far the sources of each language are apart in their words."""
+    return audit.source_divergence(_table(spark, root, "documents"))
+
+
+def hard_negatives(spark: SparkSession, root: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, with labels moved on by one where the id is a multiple of seven."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, root, "embeddings").withColumn("label", label)
+    return negatives.hard_negatives(vectors, "vec_id % 100 = 0")
