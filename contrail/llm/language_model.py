@@ -3,8 +3,8 @@
 A word's chance is that of its class, times that of its slot within the class,
 times its share of the slot.  Classes and slots are hashes of the word, so the
 model has the same size for any vocabulary.  Both softmaxes add up weights of
-features of the words before: the last one, the last two, and the one before
-the last alone.  Features are hashed as well.  With all weights at zero the
+features of the words before: the last word, and the one before it with any
+word between.  Features are hashed as well.  With all weights at zero the
 model gives every word its smoothed share of the corpus.
 
 Weights are learned in rounds over all of the training text.  In a round every
@@ -27,9 +27,11 @@ from pyspark.sql import functions as F
 from contrail.llm.pieces import in_pieces, joined_to_words, numbers_of
 from contrail.llm.text import mixed_bits
 
-#: Rows of weights that are averaged together, and groups in which tasks are averaged first.
-BLOCK, GROUPS = 1024, 64
-_FIRST, _SECOND, _SKIP, _CLASS = np.random.default_rng(3).integers(0, 1 << 63, 4, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Rows of weights that are averaged together, and tasks that are averaged first.
+BLOCK, GROUP = 1024, 1024
+_LAST, _SKIP, _CLASS = np.random.default_rng(3).integers(0, 1 << 63, 3, np.uint64) * np.uint64(2) + np.uint64(1)
+#: Features of each softmax; slots go by the last word alone.
+USED = ([0, 1], [0])
 CHANGES = "layer int, block int, task int, seen binary, power binary, change binary"
 
 
@@ -40,7 +42,7 @@ class Settings:
     width: int = 32
     bits: int = 15
     rounds: int = 2
-    rate: float = 0.3
+    rate: float = 0.6
     batch: int = 4096
 
 
@@ -55,16 +57,18 @@ class Weights:
 
 
 def _features(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Three hashes of what precedes each word in its text."""
+    """Hashes of the word before each word of a text, and of the one before that."""
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
     last = np.where(place > 0, np.roll(words, 1), np.uint64(1))
     second = np.where(place > 1, np.roll(words, 2), np.uint64(1))
-    return np.stack([last * _FIRST, last * _FIRST + mixed_bits(second * _SECOND), second * _SKIP])
+    return np.stack([last * _LAST, second * _SKIP])
 
 
 def _rows(features: np.ndarray, layer: int, classes: np.ndarray, bits: int) -> np.ndarray:
     """The row of weights of each feature; those of the slots depend on the class."""
-    keys = features + classes.astype(np.uint64) * _CLASS + _CLASS if layer else features
+    keys = features[USED[layer]]
+    if layer:
+        keys = keys + (classes.astype(np.uint64) + np.uint64(1)) * _CLASS
     return (mixed_bits(keys) >> np.uint64(64 - bits)).astype(np.int64)
 
 
@@ -87,12 +91,16 @@ def _learn(weights: Weights, seen: np.ndarray, layer: int, rows: np.ndarray, cla
     order = np.argsort(rows.ravel().astype(np.uint16), kind="stable")
     by_row = rows.ravel()[order]
     heads = np.flatnonzero(np.diff(by_row, prepend=-1))
-    slope, row = np.add.reduceat(error.take(order % len(wanted), axis=0), heads, axis=0), by_row[heads]
+    row, n = by_row[heads], np.diff(heads, append=len(by_row))
+    slope = error.take(order[heads] % len(wanted), axis=0)
+    if (often := n > 1).any():  # most features of a batch occur once and need no sum
+        first = np.cumsum(n[often]) - n[often]
+        slope[often] = np.add.reduceat(error.take(order[np.repeat(often, n)] % len(wanted), axis=0), first, axis=0)
     power = weights.power[layer][row] + np.einsum("ij,ij->i", slope, slope)
     slope *= (-rate / np.sqrt(power))[:, None]
     weights.power[layer][row] = power
     weights.table[layer][row] += slope
-    seen[layer][row] += np.diff(heads, append=len(by_row))
+    seen[layer][row] += n
 
 
 def _targets(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -162,7 +170,7 @@ def _fit(pieces: DataFrame, shares: DataFrame, settings: Settings) -> Weights:
     for k in range(settings.rounds):
         shared = context.broadcast(weights)
         changes = pieces.where(F.col("piece") % settings.rounds == k).mapInArrow(_trainer(shared, settings), CHANGES)
-        for group in (F.pmod("task", F.lit(GROUPS)), F.lit(0)):
+        for group in (F.floor(F.col("task") / GROUP).cast("int"), F.lit(0)):
             changes = changes.withColumn("task", group).groupBy("layer", "block", "task").applyInArrow(_averaged, CHANGES)
         for r in changes.collect():
             part = slice(r.block * BLOCK, (r.block + 1) * BLOCK)

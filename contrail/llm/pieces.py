@@ -14,11 +14,12 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 #: Bytes of text in a piece, unless one text has more, and bytes that are split into words at once.
-PIECE_BYTES, STEP = 8 << 20, 1 << 20
+PIECE_BYTES, STEP = 16 << 20, 1 << 20
 _WHITE = re.compile(rb"[\x20\x09-\x0D]")
 
 
@@ -52,8 +53,7 @@ def _piece(batch: pa.RecordBatch, keep: list[str], ends: bool) -> pa.RecordBatch
     whole = [0, len(batch)]
     columns = [
         pa.ListArray.from_arrays(pa.array(whole, pa.int32()), rows),
-        pa.array([np.array(lengths, np.uint32).tobytes()]),
-        pa.array([np.concatenate([np.empty(0, np.uint32), *found]).tobytes()]),
+        *(pa.array([zstandard.compress(np.concatenate([np.empty(0, np.uint32), *x]).tobytes(), 1)]) for x in ([np.array(lengths, np.uint32)], found)),
         pa.array([[word.decode("utf-8", "replace") for word in numbers]], pa.list_(pa.string())),
     ]
     return pa.record_batch(columns, ["rows", "lengths", "numbers", "words"])
@@ -98,4 +98,4 @@ def joined_to_words(pieces: DataFrame, known: DataFrame, value: str) -> DataFram
 
 def numbers_of(value: pa.Scalar) -> np.ndarray:
     """The numbers in a binary column of a piece."""
-    return np.frombuffer(value.as_py(), np.uint32).astype(np.int64)
+    return np.frombuffer(zstandard.decompress(value.as_py()), np.uint32).astype(np.int64)
