@@ -59,8 +59,7 @@ class Weights:
 def _features(words: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Hashes of the word before each word of a text, and of the one before that."""
     place = np.arange(len(words)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    last = np.where(place > 0, np.roll(words, 1), np.uint64(1))
-    second = np.where(place > 1, np.roll(words, 2), np.uint64(1))
+    last, second = (np.where(place >= k, np.roll(words, k), 1).view(np.uint64) for k in (1, 2))
     return np.stack([last * _LAST, second * _SKIP])
 
 
@@ -105,11 +104,11 @@ def _learn(weights: Weights, seen: np.ndarray, layer: int, rows: np.ndarray, cla
 
 def _targets(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Class and slot of hashed words, as ``_slot`` has them in SQL."""
-    return np.divmod(hashes.view(np.int64) % (width * width), width)
+    return np.divmod(hashes % (width * width), width)
 
 
 def _slot(width: int):
-    return F.pmod(F.xxhash64("word"), F.lit(width * width))
+    return F.pmod(F.hash("word"), F.lit(width * width))
 
 
 def _trainer(shared, settings: Settings):
@@ -122,7 +121,7 @@ def _trainer(shared, settings: Settings):
         for batch in batches:
             for rows, lengths, numbers, hashes in zip(*(batch[c] for c in ("rows", "lengths", "numbers", "hashes"))):
                 lengths = numbers_of(lengths)
-                words = hashes.values.to_numpy().view(np.uint64)[numbers_of(numbers)]
+                words = hashes.values.to_numpy().astype(np.int64)[numbers_of(numbers)]
                 learned = np.repeat(~np.array(rows.values.field("held_out").to_pylist(), bool), lengths)
                 features, (classes, slots) = _features(words, lengths), _targets(words, settings.width)
                 order = np.random.default_rng(len(words)).permutation(np.flatnonzero(learned))
@@ -202,7 +201,7 @@ def _scorer(shared, total: int, known: int, settings: Settings):
         for batch in batches:
             for rows, lengths, numbers, hashes, found in zip(*(batch[c] for c in ("rows", "lengths", "numbers", "hashes", "known_words"))):
                 lengths, numbers = numbers_of(lengths), numbers_of(numbers)
-                hashes = hashes.values.to_numpy().view(np.uint64)
+                hashes = hashes.values.to_numpy().astype(np.int64)
                 count = np.zeros(len(hashes), np.int64)
                 if found.is_valid:
                     count[found.values.field("at").to_numpy()] = found.values.field("value").to_numpy()
@@ -249,7 +248,7 @@ def score_texts(documents: DataFrame, held_out: str, settings: Settings = Settin
     unseen = pieces.sparkSession.range(1).select(F.lit(0).alias("slot"), F.lit(0.5 / (total + 0.5 * (known + 1))).alias("share"))
     shares = counts.select(_slot(settings.width).alias("slot"), weight.alias("share")).union(unseen)
 
-    hashed = pieces.withColumn("hashes", F.transform("words", lambda word: F.xxhash64(word)))
+    hashed = pieces.withColumn("hashes", F.transform("words", lambda word: F.hash(word)))
     weights = _fit(hashed.drop("words"), shares.groupBy("slot").agg(F.sum("share").alias("share")), settings)
     shared = pieces.sparkSession.sparkContext.broadcast(weights)
     return joined_to_words(hashed, counts, "n").mapInArrow(_scorer(shared, total, known, settings), SCORED)
