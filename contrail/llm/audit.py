@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.pieces import in_pieces, joined_to_words, numbers_of
+from contrail.llm.pieces import in_pieces, joined_to_words, numbers_of, piece_words
 
 TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
 #: Added to every count, so that a term that a source lacks has a share as well.
@@ -94,9 +94,14 @@ def source_divergence(documents: DataFrame, least_docs: int = 30, top: int = 50)
     """
     named = documents.select("text", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")])
     pieces = in_pieces(named, ["lang", "source"])
-    chunks = pieces.select(F.explode("words").alias("word")).distinct()
-    searched = chunks.select("word", F.regexp_extract_all("word", F.lit(TERM), F.lit(0)).alias("terms")).where(F.size("terms") > 0)
-    counted = joined_to_words(pieces, searched, "terms").select("rows", "lengths", "numbers", "known_words")
+    words = piece_words(pieces)
+    chunks = words.groupBy("word").agg(F.sum("n").alias("n"))
+    searched = chunks.select("word", "n", F.regexp_extract_all("word", F.lit(TERM), F.lit(0)).alias("found"))
+    # A term that occurs less often than it has to have documents is left out before anything moves back.
+    each = searched.select("word", "n", F.explode("found").alias("term")).repartition("term")
+    often = each.groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= least_docs).select("term")
+    terms = each.join(often, "term").groupBy("word").agg(F.collect_list("term").alias("terms"))
+    counted = joined_to_words(pieces, words, terms, "terms").select("rows", "lengths", "numbers", "known_words")
     by_source = counted.mapInArrow(_term_counts, COUNTS).groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
     held = F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("held")
     kept = by_source.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"), held)

@@ -20,11 +20,12 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.pieces import in_pieces, joined_to_words, numbers_of
+from contrail.llm.pieces import in_pieces, joined_to_words, numbers_of, piece_words, words_of
 from contrail.llm.text import mixed_bits
 
 #: Rows of weights that are averaged together, and tasks that are averaged first.
@@ -102,13 +103,13 @@ def _learn(weights: Weights, seen: np.ndarray, layer: int, rows: np.ndarray, cla
     seen[layer][row] += n
 
 
-def _targets(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Class and slot of hashed words, as ``_slot`` has them in SQL."""
-    return np.divmod(hashes % (width * width), width)
+def _hashes(words: list[bytes]) -> np.ndarray:
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
 
 
-def _slot(width: int):
-    return F.pmod(F.hash("word"), F.lit(width * width))
+def _targets(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Class and slot of hashed words."""
+    return np.divmod(hashes % (width * width), width)
 
 
 def _trainer(shared, settings: Settings):
@@ -119,9 +120,8 @@ def _trainer(shared, settings: Settings):
         own = Weights(start.table.copy(), start.power.copy(), start.classes, start.slots)
         seen = np.zeros(own.power.shape, np.float32)
         for batch in batches:
-            for rows, lengths, numbers, hashes in zip(*(batch[c] for c in ("rows", "lengths", "numbers", "hashes"))):
-                lengths = numbers_of(lengths)
-                words = hashes.values.to_numpy().astype(np.int64)[numbers_of(numbers)]
+            for rows, lengths, numbers, words in zip(*(batch[c] for c in ("rows", "lengths", "numbers", "words"))):
+                lengths, words = numbers_of(lengths), _hashes(words_of(words))[numbers_of(numbers)]
                 learned = np.repeat(~np.array(rows.values.field("held_out").to_pylist(), bool), lengths)
                 features, (classes, slots) = _features(words, lengths), _targets(words, settings.width)
                 order = np.random.default_rng(len(words)).permutation(np.flatnonzero(learned))
@@ -180,13 +180,16 @@ def _fit(pieces: DataFrame, shares: DataFrame, settings: Settings) -> Weights:
     return weights
 
 
-def _train_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How often each word of a piece is in texts that are not held out."""
-    for batch in batches:
-        for rows, lengths, numbers, words in zip(*(batch[c] for c in ("rows", "lengths", "numbers", "words"))):
-            learned = np.repeat(~np.array(rows.values.field("held_out").to_pylist(), bool), numbers_of(lengths))
-            n = np.bincount(numbers_of(numbers)[learned], minlength=len(words))
-            yield pa.record_batch([words.values.filter(pa.array(n > 0)), pa.array(n[n > 0])], ["word", "n"])
+def _slot_shares(width: int, total: int, known: int):
+    """The share of each class and slot in the words of a batch."""
+
+    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            slots = _hashes(batch["word"].cast(pa.binary()).to_pylist()) % (width * width)
+            share = (batch["n"].to_numpy() + 0.5) / (total + 0.5 * (known + 1))
+            yield pa.record_batch([np.arange(width * width), np.bincount(slots, share, width * width)], ["slot", "share"])
+
+    return shares
 
 
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -199,9 +202,9 @@ def _scorer(shared, total: int, known: int, settings: Settings):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights: Weights = shared.value
         for batch in batches:
-            for rows, lengths, numbers, hashes, found in zip(*(batch[c] for c in ("rows", "lengths", "numbers", "hashes", "known_words"))):
+            for rows, lengths, numbers, words, found in zip(*(batch[c] for c in ("rows", "lengths", "numbers", "words", "known_words"))):
                 lengths, numbers = numbers_of(lengths), numbers_of(numbers)
-                hashes = hashes.values.to_numpy().astype(np.int64)
+                hashes = _hashes(words_of(words))
                 count = np.zeros(len(hashes), np.int64)
                 if found.is_valid:
                     count[found.values.field("at").to_numpy()] = found.values.field("value").to_numpy()
@@ -241,14 +244,12 @@ def score_texts(documents: DataFrame, held_out: str, settings: Settings = Settin
     columns are ignored.
     """
     flagged = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"), "text")
-    pieces = in_pieces(flagged, ["doc_id", "held_out"], ends=True)
-    counts = pieces.mapInArrow(_train_counts, "word string, n long").groupBy("word").agg(F.sum("n").alias("n")).checkpoint()
+    pieces, spark = in_pieces(flagged, ["doc_id", "held_out"], ends=True), documents.sparkSession
+    words = piece_words(pieces, but="held_out")
+    counts = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").checkpoint()
     total, known = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    weight = (F.col("n") + 0.5) / (total + 0.5 * (known + 1))
-    unseen = pieces.sparkSession.range(1).select(F.lit(0).alias("slot"), F.lit(0.5 / (total + 0.5 * (known + 1))).alias("share"))
-    shares = counts.select(_slot(settings.width).alias("slot"), weight.alias("share")).union(unseen)
-
-    hashed = pieces.withColumn("hashes", F.transform("words", lambda word: F.hash(word)))
-    weights = _fit(hashed.drop("words"), shares.groupBy("slot").agg(F.sum("share").alias("share")), settings)
-    shared = pieces.sparkSession.sparkContext.broadcast(weights)
-    return joined_to_words(hashed, counts, "n").mapInArrow(_scorer(shared, total, known, settings), SCORED)
+    shares = counts.mapInArrow(_slot_shares(settings.width, total, known), "slot long, share double")
+    shares = shares.union(spark.sql("SELECT 0L, cast(0.5 AS double) / :all", {"all": total + 0.5 * (known + 1)}))  # of the unseen
+    weights = _fit(pieces, shares.groupBy("slot").agg(F.sum("share").alias("share")), settings)
+    shared = spark.sparkContext.broadcast(weights)
+    return joined_to_words(pieces, words, counts, "n").mapInArrow(_scorer(shared, total, known, settings), SCORED)

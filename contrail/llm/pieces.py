@@ -41,22 +41,21 @@ def _words(text: bytes) -> Iterator[list[bytes]]:
         start = end
 
 
+def _packed(content: bytes) -> pa.Array:
+    return pa.array([zstandard.compress(content, 1)])
+
+
 def _piece(batch: pa.RecordBatch, keep: list[str], ends: bool) -> pa.RecordBatch:
-    numbers, lengths, found = _Numbers(), [], []
+    numbers, lengths, found = _Numbers(), [], [np.empty(0, np.uint32)]
     for text in batch["text"]:
         parts = [np.fromiter(map(numbers.__getitem__, words), np.uint32, len(words)) for words in _words(text.as_py())]
         if ends:
             parts.append(np.array([numbers[b""]], np.uint32))
         lengths.append(sum(map(len, parts)))
         found += parts
-    rows = pa.StructArray.from_arrays([batch[c] for c in keep], keep)
-    whole = [0, len(batch)]
-    columns = [
-        pa.ListArray.from_arrays(pa.array(whole, pa.int32()), rows),
-        *(pa.array([zstandard.compress(np.concatenate([np.empty(0, np.uint32), *x]).tobytes(), 1)]) for x in ([np.array(lengths, np.uint32)], found)),
-        pa.array([[word.decode("utf-8", "replace") for word in numbers]], pa.list_(pa.string())),
-    ]
-    return pa.record_batch(columns, ["rows", "lengths", "numbers", "words"])
+    rows = pa.ListArray.from_arrays(pa.array([0, len(batch)], pa.int32()), pa.StructArray.from_arrays([batch[c] for c in keep], keep))
+    packed = [np.array(lengths, np.uint32).tobytes(), np.concatenate(found).tobytes(), b" ".join(numbers)]
+    return pa.record_batch([rows, *map(_packed, packed)], ["rows", "lengths", "numbers", "words"])
 
 
 def in_pieces(documents: DataFrame, keep: list[str], ends: bool = False) -> DataFrame:
@@ -64,7 +63,8 @@ def in_pieces(documents: DataFrame, keep: list[str], ends: bool = False) -> Data
 
     Columns: ``piece`` (its id), ``rows`` (the columns ``keep`` of its
     documents), ``lengths`` (words of each), ``numbers`` (of all their words,
-    one text after the other) and ``words`` (lower-case, by number).  With
+    one text after the other) and ``words`` (lower-case, by number), the last
+    three packed.  With
     ``ends``, an empty word ends each text.  A null text has no words.
     """
 
@@ -81,21 +81,47 @@ def in_pieces(documents: DataFrame, keep: list[str], ends: bool = False) -> Data
     text = F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text")
     read = documents.select(*keep, text)
     kinds = ", ".join(f"{c}: {read.schema[c].dataType.simpleString()}" for c in keep)
-    schema = f"rows array<struct<{kinds}>>, lengths binary, numbers binary, words array<string>"
+    schema = f"rows array<struct<{kinds}>>, lengths binary, numbers binary, words binary"
     return read.mapInArrow(pieces, schema).withColumn("piece", F.monotonically_increasing_id()).checkpoint()
 
 
-def joined_to_words(pieces: DataFrame, known: DataFrame, value: str) -> DataFrame:
-    """Pieces with ``known_words``: what ``known`` has in ``value`` for their words, as (``at``, ``value``).
+def numbers_of(value: pa.Scalar) -> np.ndarray:
+    """The lengths or numbers of a piece."""
+    return np.frombuffer(zstandard.decompress(value.as_py()), np.uint32).astype(np.int64)
 
-    ``known`` has one row for each ``word``; words that it lacks are left out.
+
+def words_of(value: pa.Scalar) -> list[bytes]:
+    """The words of a piece by number."""
+    return zstandard.decompress(value.as_py()).split(b" ")
+
+
+def piece_words(pieces: DataFrame, but: str | None = None) -> DataFrame:
+    """``piece``, ``at``, ``word`` and ``n``: every word of each piece, its number and how often it occurs.
+
+    Texts whose column ``but`` is true do not count.  The rows are dealt by
+    word, once for all that is asked of them.
     """
-    words = pieces.select("piece", F.posexplode("words").alias("at", "word"))
-    found = words.join(known.select("word", F.col(value).alias("value")), "word")
-    by_piece = found.groupBy("piece").agg(F.collect_list(F.struct("at", "value")).alias("known_words"))
-    return pieces.drop("words").join(by_piece, "piece", "left")
 
+    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for piece, own, lengths, numbers, words in zip(*(batch[c] for c in ("piece", "rows", "lengths", "numbers", "words"))):
+                words, numbers = words_of(words), numbers_of(numbers)
+                if but:
+                    counted = ~np.array(own.values.field(but).to_pylist(), bool)
+                    numbers = numbers[np.repeat(counted, numbers_of(lengths))]
+                n = np.bincount(numbers, minlength=len(words))
+                columns = [np.full(len(words), piece.as_py()), np.arange(len(words), dtype=np.int32), pa.array(words, pa.binary()).cast(pa.string()), n]
+                yield pa.record_batch(columns, ["piece", "at", "word", "n"])
 
-def numbers_of(value: pa.Scalar) -> np.ndarray:
-    """The numbers in a binary column of a piece."""
-    return np.frombuffer(zstandard.decompress(value.as_py()), np.uint32).astype(np.int64)
+    return pieces.mapInArrow(rows, "piece long, at int, word string, n long").repartition("word")
+
+
+def joined_to_words(pieces: DataFrame, words: DataFrame, known: DataFrame, value: str) -> DataFrame:
+    """Pieces with ``known_words``: what ``known`` has in ``value`` for their words, as (``at``, ``value``).
+
+    ``words`` are the ``piece_words``, and ``known`` has one row for each
+    ``word``; words that it lacks are left out.
+    """
+    found = words.select("piece", "at", "word").join(known.select("word", F.col(value).alias("value")), "word")
+    by_piece = found.groupBy("piece").agg(F.collect_list(F.struct("at", "value")).alias("known_words"))
+    return pieces.join(by_piece, "piece", "left")

@@ -50,8 +50,8 @@ def test_untrained_model_gives_the_shares_of_the_corpus(spark, documents):
     table = documents([(k, "a b c d " * 9 if k else "new a", "a") for k in range(200)])
     for r in language_model.score_texts(table, "doc_id < 3", language_model.Settings(rounds=0)).collect():
         assert r.score == pytest.approx(r.base_score, rel=1e-4)
-    trained = language_model.score_texts(table, "doc_id < 3").where("doc_id in (1, 2)").collect()
-    assert all(r.score > 0.4 * r.base_score for r in trained)
+    trained = language_model.score_texts(table, "doc_id < 3", language_model.Settings(batch=64)).where("doc_id in (1, 2)").collect()
+    assert all(r.score > 0.5 * r.base_score for r in trained)
 
 
 def test_scores_of_odd_tables(spark, documents):
