@@ -9,55 +9,91 @@ last digit.
 
 from __future__ import annotations
 
+import re
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from contrail.llm.pieces import in_pieces, joined_to_words, numbers_of, piece_words
+from contrail.llm.pieces import found_lines, hashed, in_pieces, met_words, numbers_of, with_found, words_of
 
-TERM = r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+"
+TERM = re.compile(r"[^\x00-\x40\x5B-\x60\x7B-\x7F]+")
 #: Added to every count, so that a term that a source lacks has a share as well.
 PRIOR = 5
-COUNTS = "lang string, source string, term string, docs long, n long"
-
-
-def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Per piece and source, how many documents have each term, and how often."""
-    for batch in batches:
-        for rows, lengths, numbers, known in zip(batch["rows"], batch["lengths"], batch["numbers"], batch["known_words"]):
-            if not known.is_valid:
-                continue
-            rows, lengths, numbers = rows.values, numbers_of(lengths), numbers_of(numbers)
-            chunk = known.values.field("at").to_numpy()
-            terms = known.values.field("value")
-            # Terms of chunk c: taken[first[c] : first[c] + n_terms[c]].
-            n_terms = np.zeros(max(numbers.max(initial=0), chunk.max()) + 1, np.int64)
-            n_terms[chunk] = np.diff(terms.offsets.to_numpy())
-            first = np.zeros(len(n_terms), np.int64)
-            first[chunk] = terms.offsets.to_numpy()[:-1]
-            encoded = terms.values.dictionary_encode()
-            taken, names = encoded.indices.to_numpy().astype(np.int64), encoded.dictionary
-
-            held, times = np.unique(np.repeat(np.arange(len(lengths)), lengths) * len(n_terms) + numbers, return_counts=True)
-            doc, chunk = np.divmod(held, len(n_terms))
-            each = np.repeat(np.arange(len(held)), n_terms[chunk])
-            nth = np.arange(len(each)) - np.repeat(np.cumsum(n_terms[chunk]) - n_terms[chunk], n_terms[chunk])
-            by_doc, where = np.unique(doc[each] * len(names) + taken[first[chunk[each]] + nth], return_inverse=True)
-            n = np.zeros(len(by_doc), np.int64)
-            np.add.at(n, where, times[each])
-
-            doc, term = np.divmod(by_doc, len(names))
-            groups: dict = {}
-            group = np.array([groups.setdefault((r["lang"], r["source"]), len(groups)) for r in rows.to_pylist()])[doc]
-            found, where, docs = np.unique(group * len(names) + term, return_inverse=True, return_counts=True)
-            total = np.zeros(len(found), np.int64)
-            np.add.at(total, where, n)
-            group, term = np.divmod(found, len(names))
-            lang, source = (pa.array(side, pa.string()).take(pa.array(group)) for side in zip(*groups))
-            yield pa.record_batch([lang, source, names.take(pa.array(term)), pa.array(docs), pa.array(total)], ["lang", "source", "term", "docs", "n"])
+COUNTED = "part int, groups array<struct<lang: string, source: string>>, terms binary, rows binary"
+KEPT = "lang string, term string, n long, held map<string, long>"
+
+
+def _terms(chunks: list[bytes], n: np.ndarray) -> list[bytes]:
+    """The terms of each chunk, parted by spaces."""
+    return [" ".join(TERM.findall(chunk.decode("utf-8", "replace"))).encode() for chunk in chunks]
+
+
+def _counted(parts: int):
+    """Per piece and source, how many documents have each term and how often, packed by a hash of the term."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for own, lengths, numbers, words, found in zip(*(batch[c] for c in ("rows", "lengths", "numbers", "words", "found"))):
+                lengths, numbers = numbers_of(lengths), numbers_of(numbers)
+                known: dict = {}
+                of_chunk = [[known.setdefault(t, len(known)) for t in line.split()] for line in found_lines(found, len(words_of(words)))]
+                if not known:
+                    continue
+                n_terms = np.fromiter(map(len, of_chunk), np.int64, len(of_chunk))
+                terms = np.array([t for own_terms in of_chunk for t in own_terms], np.int64)
+                first = np.cumsum(n_terms) - n_terms
+
+                held, times = np.unique(np.repeat(np.arange(len(lengths)), lengths) * len(n_terms) + numbers, return_counts=True)
+                doc, chunk = np.divmod(held, len(n_terms))
+                each = np.repeat(np.arange(len(held)), n_terms[chunk])
+                nth = np.arange(len(each)) - np.repeat(np.cumsum(n_terms[chunk]) - n_terms[chunk], n_terms[chunk])
+                by_doc, where = np.unique(doc[each] * len(known) + terms[first[chunk[each]] + nth], return_inverse=True)
+                n = np.zeros(len(by_doc), np.int64)
+                np.add.at(n, where, times[each])
+
+                groups: dict = {}
+                group = np.array([groups.setdefault((r["lang"], r["source"]), len(groups)) for r in own.values.to_pylist()])
+                doc, term = np.divmod(by_doc, len(known))
+                found, where, docs = np.unique(term * len(groups) + group[doc], return_inverse=True, return_counts=True)
+                total = np.zeros(len(found), np.int64)
+                np.add.at(total, where, n)
+                term, group = np.divmod(found, len(groups))
+                names = list(known)
+                part = (hashed(names) % parts)[term]
+                order = np.argsort(part, kind="stable")
+                listed = pa.array([[{"lang": lang, "source": source} for lang, source in groups]])
+                for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                    heads = np.flatnonzero(np.diff(term[at], prepend=-1))
+                    rows = np.stack([np.repeat(np.arange(len(heads)), np.diff(heads, append=len(at))), group[at], docs[at], total[at]])
+                    packed = (b" ".join([names[k] for k in term[at[heads]]]), rows.astype(np.uint32).tobytes())
+                    columns = [pa.array([part[at[0]]], pa.int32()), listed, *(pa.array([zstandard.compress(x, 1)]) for x in packed)]
+                    yield pa.record_batch(columns, ["part", "groups", "terms", "rows"])
+
+    return count
+
+
+def _kept(least_docs: int):
+    """The terms of a part that enough documents of a language have, with their counts by source."""
+
+    def keep(table: pa.Table) -> pa.Table:
+        docs, counts = Counter(), defaultdict(Counter)
+        for groups, terms, rows in zip(table["groups"].to_pylist(), table["terms"], table["rows"]):
+            terms, groups = words_of(terms), [(g["lang"], g["source"]) for g in groups]
+            for term, group, with_it, n in numbers_of(rows).reshape(4, -1).T.tolist():
+                lang, source = groups[group]
+                docs[lang, terms[term]] += with_it
+                counts[lang, terms[term]][source] += n
+        kept = [key for key, n in docs.items() if n >= least_docs]
+        held = pa.array([list(counts[key].items()) for key in kept], pa.map_(pa.string(), pa.int64()))
+        columns = [pa.array([key[0] for key in kept], pa.string()), pa.array([key[1].decode() for key in kept], pa.string())]
+        return pa.table([*columns, pa.array([sum(counts[key].values()) for key in kept], pa.int64()), held], ["lang", "term", "n", "held"])
+
+    return keep
 
 
 def _pair_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -94,18 +130,9 @@ def source_divergence(documents: DataFrame, least_docs: int = 30, top: int = 50)
     """
     named = documents.select("text", *[F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")])
     pieces = in_pieces(named, ["lang", "source"])
-    words = piece_words(pieces)
-    chunks = words.groupBy("word").agg(F.sum("n").alias("n"))
-    searched = chunks.select("word", "n", F.regexp_extract_all("word", F.lit(TERM), F.lit(0)).alias("found"))
-    # A term that occurs less often than it has to have documents is left out before anything moves back.
-    each = searched.select("word", "n", F.explode("found").alias("term")).repartition("term")
-    often = each.groupBy("term").agg(F.sum("n").alias("n")).where(F.col("n") >= least_docs).select("term")
-    terms = each.join(often, "term").groupBy("word").agg(F.collect_list("term").alias("terms"))
-    counted = joined_to_words(pieces, words, terms, "terms").select("rows", "lengths", "numbers", "known_words")
-    by_source = counted.mapInArrow(_term_counts, COUNTS).groupBy("lang", "source", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"))
-    held = F.map_from_entries(F.collect_list(F.struct("source", "n"))).alias("held")
-    kept = by_source.groupBy("lang", "term").agg(F.sum("docs").alias("docs"), F.sum("n").alias("n"), held)
-    kept = kept.where(F.col("docs") >= least_docs).checkpoint()
+    told = with_found(pieces, met_words(pieces), _terms)
+    counted = told.mapInArrow(_counted(pieces.count() // 2 + 1), COUNTED)
+    kept = counted.groupBy("part").applyInArrow(_kept(least_docs), KEPT).checkpoint()
 
     per_source = kept.select("lang", F.explode("held").alias("source", "n")).groupBy("lang", "source").agg(F.sum("n").alias("total"))
     per_lang = kept.groupBy("lang").agg(F.count("*").alias("terms"), F.sum("n").alias("lang_total"))

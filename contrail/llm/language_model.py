@@ -20,12 +20,11 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from contrail.llm.pieces import in_pieces, joined_to_words, numbers_of, piece_words, words_of
+from contrail.llm.pieces import distinct_words, found_lines, hashed, in_pieces, met_words, numbers_of, with_found, words_of
 from contrail.llm.text import mixed_bits
 
 #: Rows of weights that are averaged together, and tasks that are averaged first.
@@ -103,10 +102,6 @@ def _learn(weights: Weights, seen: np.ndarray, layer: int, rows: np.ndarray, cla
     seen[layer][row] += n
 
 
-def _hashes(words: list[bytes]) -> np.ndarray:
-    return np.fromiter(map(xxhash.xxh3_64_intdigest, words), np.uint64, len(words)).view(np.int64)
-
-
 def _targets(hashes: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
     """Class and slot of hashed words."""
     return np.divmod(hashes % (width * width), width)
@@ -121,7 +116,7 @@ def _trainer(shared, settings: Settings):
         seen = np.zeros(own.power.shape, np.float32)
         for batch in batches:
             for rows, lengths, numbers, words in zip(*(batch[c] for c in ("rows", "lengths", "numbers", "words"))):
-                lengths, words = numbers_of(lengths), _hashes(words_of(words))[numbers_of(numbers)]
+                lengths, words = numbers_of(lengths), hashed(words_of(words))[numbers_of(numbers)]
                 learned = np.repeat(~np.array(rows.values.field("held_out").to_pylist(), bool), lengths)
                 features, (classes, slots) = _features(words, lengths), _targets(words, settings.width)
                 order = np.random.default_rng(len(words)).permutation(np.flatnonzero(learned))
@@ -156,12 +151,9 @@ def _averaged(table: pa.Table) -> pa.Table:
     return pa.table([*columns, *(pa.array([x.tobytes()]) for x in packed)], ["layer", "block", "task", "seen", "power", "change"])
 
 
-def _fit(pieces: DataFrame, shares: DataFrame, settings: Settings) -> Weights:
-    """Learn from the pieces' texts that are not held out; ``shares`` has each slot's share of the corpus."""
+def _fit(pieces: DataFrame, mass: np.ndarray, settings: Settings) -> Weights:
+    """Learn from the pieces' texts that are not held out; ``mass`` has each slot's share of the corpus."""
     width, rows = settings.width, 1 << settings.bits
-    mass = np.full(width * width, 1e-30)
-    for r in shares.collect():
-        mass[r.slot] = r.share
     slots = mass.reshape(width, width)
     start = [np.log(x).astype(np.float32) for x in (slots.sum(axis=1), slots / slots.sum(axis=1, keepdims=True))]
     weights = Weights(np.zeros((2, rows, width), np.float32), np.full((2, rows), 1e-6, np.float32), *start)
@@ -180,16 +172,16 @@ def _fit(pieces: DataFrame, shares: DataFrame, settings: Settings) -> Weights:
     return weights
 
 
-def _slot_shares(width: int, total: int, known: int):
-    """The share of each class and slot in the words of a batch."""
+def _slot_counts(width: int):
+    """How many words of a part training has seen in each slot, and how often."""
 
-    def shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            slots = _hashes(batch["word"].cast(pa.binary()).to_pylist()) % (width * width)
-            share = (batch["n"].to_numpy() + 0.5) / (total + 0.5 * (known + 1))
-            yield pa.record_batch([np.arange(width * width), np.bincount(slots, share, width * width)], ["slot", "share"])
+    def count(table: pa.Table) -> pa.Table:
+        words, n, _ = distinct_words(table)
+        slots, size = hashed(words)[n > 0] % (width * width), width * width
+        often = np.bincount(slots, n[n > 0], size).astype(np.int64)
+        return pa.table([np.arange(size), np.bincount(slots, minlength=size), often], ["slot", "words", "n"])
 
-    return shares
+    return count
 
 
 SCORED = "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
@@ -202,12 +194,10 @@ def _scorer(shared, total: int, known: int, settings: Settings):
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights: Weights = shared.value
         for batch in batches:
-            for rows, lengths, numbers, words, found in zip(*(batch[c] for c in ("rows", "lengths", "numbers", "words", "known_words"))):
+            for rows, lengths, numbers, words, found in zip(*(batch[c] for c in ("rows", "lengths", "numbers", "words", "found"))):
                 lengths, numbers = numbers_of(lengths), numbers_of(numbers)
-                hashes = _hashes(words_of(words))
-                count = np.zeros(len(hashes), np.int64)
-                if found.is_valid:
-                    count[found.values.field("at").to_numpy()] = found.values.field("value").to_numpy()
+                hashes = hashed(words_of(words))
+                count = np.array(list(map(int, found_lines(found, len(hashes)))))
                 share = np.log((count + 0.5) / weights_of_all)
                 # A word that training has not seen is one of the unseen, which share the first slot.
                 classes, slots = (np.where(count > 0, x, 0) for x in _targets(hashes, settings.width))
@@ -245,11 +235,14 @@ def score_texts(documents: DataFrame, held_out: str, settings: Settings = Settin
     """
     flagged = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"), "text")
     pieces, spark = in_pieces(flagged, ["doc_id", "held_out"], ends=True), documents.sparkSession
-    words = piece_words(pieces, but="held_out")
-    counts = words.groupBy("word").agg(F.sum("n").alias("n")).where("n > 0").checkpoint()
-    total, known = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    shares = counts.mapInArrow(_slot_shares(settings.width, total, known), "slot long, share double")
-    shares = shares.union(spark.sql("SELECT 0L, cast(0.5 AS double) / :all", {"all": total + 0.5 * (known + 1)}))  # of the unseen
-    weights = _fit(pieces, shares.groupBy("slot").agg(F.sum("share").alias("share")), settings)
-    shared = spark.sparkContext.broadcast(weights)
-    return joined_to_words(pieces, words, counts, "n").mapInArrow(_scorer(shared, total, known, settings), SCORED)
+    met = met_words(pieces, but="held_out")
+    counts = met.groupBy("part").applyInArrow(_slot_counts(settings.width), "slot long, words long, n long")
+    counts = counts.groupBy("slot").agg(F.sum("words").alias("words"), F.sum("n").alias("n")).collect()
+    total, known = sum(r.n for r in counts), sum(r.words for r in counts)
+    mass = np.full(settings.width**2, 1e-30)
+    for r in counts:
+        mass[r.slot] += (r.n + 0.5 * r.words) / (total + 0.5 * (known + 1))
+    mass[0] += 0.5 / (total + 0.5 * (known + 1))  # of the unseen
+    shared = spark.sparkContext.broadcast(_fit(pieces, mass, settings))
+    told = with_found(pieces, met, lambda words, n: [b"%d" % k for k in n.tolist()])
+    return told.mapInArrow(_scorer(shared, total, known, settings), SCORED)

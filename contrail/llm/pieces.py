@@ -1,19 +1,21 @@
 """Texts as numbers of words, so that work on words is done once for each distinct one.
 
 The documents of a task are cut into pieces of a few megabytes.  A piece lists
-its distinct words once, and its texts refer to them by number.  What is to be
-known about a word is then joined to the pieces that have it, which moves each
-word once a piece instead of once an occurrence.
+its distinct words once, and its texts refer to them by number.  The words of all
+pieces then meet by hash, where each distinct one is looked at once, and what is
+found goes back to the pieces that have it.  Words travel packed, once a piece
+instead of once an occurrence.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -95,12 +97,20 @@ def words_of(value: pa.Scalar) -> list[bytes]:
     return zstandard.decompress(value.as_py()).split(b" ")
 
 
-def piece_words(pieces: DataFrame, but: str | None = None) -> DataFrame:
-    """``piece``, ``at``, ``word`` and ``n``: every word of each piece, its number and how often it occurs.
+def hashed(words: list[bytes]) -> np.ndarray:
+    """A 64-bit hash of each word, from zero up."""
+    return np.fromiter((xxhash.xxh3_64_intdigest(w) >> 1 for w in words), np.int64, len(words))
 
-    Texts whose column ``but`` is true do not count.  The rows are dealt by
-    word, once for all that is asked of them.
+
+MET = "part int, piece long, at binary, n binary, words binary"
+
+
+def met_words(pieces: DataFrame, but: str | None = None) -> DataFrame:
+    """The words of all pieces, packed by ``part``, a hash of the word: its numbers ``at``, and how often it occurs.
+
+    Texts whose column ``but`` is true do not count.
     """
+    parts = pieces.count() // 2 + 1
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -110,18 +120,45 @@ def piece_words(pieces: DataFrame, but: str | None = None) -> DataFrame:
                     counted = ~np.array(own.values.field(but).to_pylist(), bool)
                     numbers = numbers[np.repeat(counted, numbers_of(lengths))]
                 n = np.bincount(numbers, minlength=len(words))
-                columns = [np.full(len(words), piece.as_py()), np.arange(len(words), dtype=np.int32), pa.array(words, pa.binary()).cast(pa.string()), n]
-                yield pa.record_batch(columns, ["piece", "at", "word", "n"])
-
-    return pieces.mapInArrow(rows, "piece long, at int, word string, n long").repartition("word")
-
-
-def joined_to_words(pieces: DataFrame, words: DataFrame, known: DataFrame, value: str) -> DataFrame:
-    """Pieces with ``known_words``: what ``known`` has in ``value`` for their words, as (``at``, ``value``).
-
-    ``words`` are the ``piece_words``, and ``known`` has one row for each
-    ``word``; words that it lacks are left out.
-    """
-    found = words.select("piece", "at", "word").join(known.select("word", F.col(value).alias("value")), "word")
-    by_piece = found.groupBy("piece").agg(F.collect_list(F.struct("at", "value")).alias("known_words"))
-    return pieces.join(by_piece, "piece", "left")
+                part = hashed(words) % parts
+                order = np.argsort(part, kind="stable")
+                for at in np.split(order, np.flatnonzero(np.diff(part[order])) + 1):
+                    at = np.array(sorted(at, key=words.__getitem__), np.int64)  # words in order pack better
+                    packed = (at.astype(np.uint32).tobytes(), n[at].astype(np.uint32).tobytes(), b" ".join([words[k] for k in at]))
+                    keys = [pa.array([part[at[0]]], pa.int32()), pa.array([piece.as_py()])]
+                    yield pa.record_batch([*keys, *map(_packed, packed)], ["part", "piece", "at", "n", "words"])
+
+    return pieces.mapInArrow(rows, MET)
+
+
+def distinct_words(table: pa.Table) -> tuple[list[bytes], np.ndarray, list[np.ndarray]]:
+    """The distinct words of a part, how often each occurs, and which of them every row holds."""
+    numbers = _Numbers()
+    held = [np.array([numbers[w] for w in words_of(words)], np.int64) for words in table["words"]]
+    n = np.zeros(len(numbers), np.int64)
+    for which, times in zip(held, table["n"]):
+        n[which] += numbers_of(times)
+    return list(numbers), n, held
+
+
+def with_found(pieces: DataFrame, met: DataFrame, find: Callable[[list[bytes], np.ndarray], list[bytes]]) -> DataFrame:
+    """Pieces with ``found``: what ``find`` says of each distinct word and of how often it occurs, one line a word."""
+
+    def look(table: pa.Table) -> pa.Table:
+        words, n, held = distinct_words(table)
+        lines = find(words, n)
+        told = [zstandard.compress(b"\n".join([lines[k] for k in which]), 1) for which in held]
+        return pa.table([table["piece"], table["at"], pa.array(told, pa.binary())], ["piece", "at", "lines"])
+
+    told = met.groupBy("part").applyInArrow(look, "piece long, at binary, lines binary")
+    return pieces.join(told.groupBy("piece").agg(F.collect_list(F.struct("at", "lines")).alias("found")), "piece")
+
+
+def found_lines(found: pa.Scalar, n_words: int) -> list[bytes]:
+    """What ``with_found`` has for the words of a piece, by number."""
+    out = [b""] * n_words
+    for part in found.values.to_pylist():
+        at = np.frombuffer(zstandard.decompress(part["at"]), np.uint32).tolist()
+        for k, line in zip(at, zstandard.decompress(part["lines"]).split(b"\n")):
+            out[k] = line
+    return out
