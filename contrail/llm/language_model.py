@@ -235,7 +235,7 @@ def score_texts(documents: DataFrame, held_out: str, settings: Settings = Settin
     """
     flagged = documents.select(F.col("doc_id").cast("long"), F.coalesce(F.expr(held_out), F.lit(False)).alias("held_out"), "text")
     pieces, spark = in_pieces(flagged, ["doc_id", "held_out"], ends=True), documents.sparkSession
-    met = met_words(pieces, but="held_out")
+    met = met_words(pieces, but="held_out").checkpoint()
     counts = met.groupBy("part").applyInArrow(_slot_counts(settings.width), "slot long, words long, n long")
     counts = counts.groupBy("slot").agg(F.sum("words").alias("words"), F.sum("n").alias("n")).collect()
     total, known = sum(r.n for r in counts), sum(r.words for r in counts)

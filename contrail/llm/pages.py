@@ -105,7 +105,7 @@ class _Blocks(HTMLParser):
         if names != " " and tag not in ("html", "body"):
             words = ASIDE_WORDS if article else ASIDE_WORDS | {"header"}
             found = frozenset((name, not article) for name in names.split() if not words.isdisjoint(re.findall("[a-z]+", name)))
-            hints = (*hints, found) if found else hints
+            hints = (*hints, found) if found and found not in hints else hints
         if tag not in INLINE:
             node = xxhash.xxh3_64_intdigest(f"{node} {tag} {names}") >> 1
         article = article or tag in ("article", "main") or given.get("role") == "main"
@@ -122,6 +122,10 @@ class _Blocks(HTMLParser):
     def handle_data(self, data: str) -> None:
         self.text.append(data)
 
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        """Browsers read ``<![``, whatever follows, as a comment up to the next ``>``."""
+        return self.parse_bogus_comment(i, 0)
+
 
 def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """What each page shows at each node: a hash of all texts there and one of the markup within."""

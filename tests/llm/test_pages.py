@@ -75,6 +75,16 @@ def test_articles_are_weighed(spark):
     assert got == want | {10 + k: f"Story {k}" for k in range(8)} | {20 + k: "The only story" for k in range(8)}
 
 
+def test_broken_markup_is_read_as_far_as_it_goes(spark):
+    """Made-up pages with declarations that no parser knows, deep nesting and a very long text."""
+    bodies = ["<![foo[x]]>a story", "<p>a<![ x]> story", "<![CDATA[x]]>a story<![", "<!x>a story<!", "</>a story<a href='",
+              "<div class=menu><div class=nav>" * 5000 + "a story", "<p>" + "word " * 300_000]
+    table = spark.createDataFrame([(k, f"http://{k}.org/", body) for k, body in enumerate(bodies)], PAGE)
+    got = {r.page_id: r.text for r in pages.main_texts(table).collect()}
+    assert all(got[k].startswith("a story") for k in range(5))
+    assert len(got) == len(bodies) and len(got[6]) == 5 * 300_000 - 1
+
+
 def test_names_of_layouts_are_hints(spark):
     """Made-up pages whose main text lies in elements that are named after something else."""
     bodies = [
