@@ -10,6 +10,7 @@ import datetime as dt
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Text the old all-string loader wrote for a missing value.
 MISSING_MARKERS = ["None", "nan", ""]
@@ -67,3 +68,14 @@ def as_instant(value: str | dt.datetime) -> dt.datetime:
 def instant_literal(value: str | dt.datetime) -> Column:
     """A TIMESTAMP literal of an instant, independent of the session time zone."""
     return F.lit(as_instant(value).strftime("%Y-%m-%dT%H:%M:%S.%f+00:00")).cast("timestamp")
+
+
+def whole_json(c: Column | str, schema: T.DataType) -> Column:
+    """A value parsed from text that is one JSON value and nothing else; NULL for other text.
+
+    ``from_json`` stops after the first value and never sees what follows.
+    Inside an object the next member can only be read if nothing does.
+    """
+    inside = T.StructType([T.StructField("value", schema), T.StructField("whole", T.BooleanType())])
+    parsed = F.from_json(F.concat(F.lit('{"value":'), _col(c), F.lit(',"whole":true}')), inside)
+    return F.when(parsed["whole"], parsed["value"])

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from contrail.functions.text import whole_json
 from contrail.schemas import FLIGHT_RECORD, HISTORY_PAGE, RECORD_MEMBERS, SCHEDULE_RECORD
 
 DEFAULT_DAILY_CAP = 90000
@@ -20,9 +21,8 @@ DEFAULT_PAGE_LIMIT = 1000
 
 
 def parsed_page(value: Column | str = "value") -> Column:
-    """The history envelope parsed from message text (all-NULL fields when it does not parse)."""
-    value = F.col(value) if isinstance(value, str) else value
-    return F.from_json(value, HISTORY_PAGE)
+    """The history envelope parsed from message text (NULL unless the text is one JSON object)."""
+    return whole_json(value, HISTORY_PAGE)
 
 
 def history_records(messages: DataFrame) -> DataFrame:
@@ -56,7 +56,7 @@ def nested_records(records: DataFrame, keep: list[str] | None = None) -> DataFra
 def schedule_records(messages: DataFrame) -> DataFrame:
     """``msg_id, record_pos, arr_iata, record`` for every element of every JSON-array message."""
     arr = messages.select(
-        "msg_id", F.from_json("value", T.ArrayType(T.StringType())).alias("records")
+        "msg_id", whole_json("value", T.ArrayType(T.StringType())).alias("records")
     )
     exploded = arr.select("msg_id", F.posexplode("records").alias("record_pos", "record"))
     return exploded.select(

@@ -8,6 +8,7 @@ import os
 from pyspark.sql import functions as F
 
 from contrail.operators.files import dated_schedule_features, file_records, unreadable_files
+from contrail.operators import pages
 from contrail.sources.bronze import read_bronze_files
 from contrail.streaming.landing import convert_files_to_silver
 
@@ -56,3 +57,16 @@ def test_schedule_files_keep_the_date_of_their_own_landing(spark):
     files = spark.createDataFrame(rows, "file_id long, landed string, content string")
     got = dated_schedule_features(files.withColumn("landed_at", F.col("landed").cast("timestamp"))).collect()
     assert sorted((str(r.target_date), r.flight_number, r.arr_hour, r.day) for r in got) == [("2026-01-29", "7", 7, 29), ("2026-01-30", "7", 11, 30)]
+
+
+def test_text_after_a_json_value_makes_it_unreadable(spark):
+    """Made-up files and messages with something after the array or object."""
+    arrays = ['[{"a": 1}]', ' [ {"a": 1} ]\n', '[{"a": 1}] x', '[{"a": 1}][{"a": 2}]', '[{"a": 1}],', '[{"a": 1}', "", None, "null", '{"a": 1}']
+    files = spark.createDataFrame([(k, f"{k}", None, text) for k, text in enumerate(arrays)], "file_id long, file_name string, landed_at timestamp, content string")
+    assert {r.file_id for r in file_records(files).collect()} == {0, 1}
+    assert {r.file_id for r in unreadable_files(files).collect()} == set(range(2, len(arrays)))
+    messages = files.selectExpr("file_id AS msg_id", "content AS value")
+    assert {r.msg_id for r in pages.schedule_records(messages).collect()} == {0, 1}
+    texts = ['{"data": [{}]}', '{"data": [{}]} x', '{"data": [{}]}{"data": [{}]}', '[{"data": [{}]}]']
+    history = spark.createDataFrame(list(enumerate(texts)), "msg_id long, value string")
+    assert {r.msg_id for r in pages.history_records(history).collect()} == {0}
