@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from contrail.operators import flatten, pages, reports
+from contrail.operators import codeshares, flatten, pages, reports, rotations
 from contrail.functions.clock import clock_text_hour
 from contrail.operators.pages import parse_schedule_record
-from contrail.session import new_run_dir, use_utc
+from contrail.session import new_run_dir, shared_dir, use_utc
 from contrail.sources.catalog import read_table
 
 
@@ -135,3 +135,17 @@ def on_time_performance(spark: SparkSession, root: str) -> DataFrame:
     """Per airline and month of gold: labelled flights, mean delay and on-time share."""
     use_utc(spark)
     return reports.on_time_performance(flatten.typed_from_gold_text(read_table(spark, root, "loaded_flights")))
+
+
+def aircraft_rotations(spark: SparkSession, root: str) -> DataFrame:
+    """Every leg that an aircraft flew, with the delay that its previous leg brought along."""
+    use_utc(spark)
+    landed = ["landed_at", *flatten.RECORD_KEYS]
+    typed = flatten.typed_from_records(read_table(spark, root, "flight_records"), landed)
+    return rotations.rotations(rotations.aircraft_legs(typed, landed))
+
+
+def physical_flights(spark: SparkSession, root: str) -> DataFrame:
+    """The codes under which each physical flight is sold, with a common id."""
+    shared_dir(spark)  # checkpoints need their folder
+    return codeshares.physical_flights(read_table(spark, root, "flight_records"))
