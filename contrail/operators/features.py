@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from contrail.functions.clock import clock_text_hour, utc_clock, utc_hour
-from contrail.functions.text import finite_double, instant_of
+from contrail.functions.text import finite_double, flight_date_of, instant_of, missing_as_null
 from contrail.operators.pages import parse_schedule_record
 from contrail.schemas import MODEL_SOURCES
 
@@ -211,3 +211,23 @@ def route_delay_features(typed_gold: DataFrame, days_back: int = 7, gap_days: in
         "arr_delay",
     )
     return rows.join(route_delay_windows(typed_gold, days_back, gap_days), ROUTE_KEYS, "left")
+
+
+ROUTE_DELAYS = ["lag_mean_delay", "rolling_mean_delay"]
+
+
+def with_route_delays(rows: DataFrame, typed_gold: DataFrame) -> DataFrame:
+    """Model rows with their route's lag and rolling delay as of nine days before the flight.
+
+    Every row stays; both delays are null for a row without a route or a date,
+    or on a route without earlier flights.
+    """
+    known = route_delay_windows(typed_gold).select(
+        F.col("dep_airport").alias("_dep"), F.col("arr_airport").alias("_arr"), F.col("flight_date").alias("_date"), *ROUTE_DELAYS
+    )
+    same = (
+        (missing_as_null("dep_airport") == F.col("_dep"))
+        & (missing_as_null("arr_airport") == F.col("_arr"))
+        & (flight_date_of("flight_date") == F.col("_date"))
+    )
+    return rows.join(known, same, "left").drop("_dep", "_arr", "_date")

@@ -40,14 +40,13 @@ TRAIN_FRACTION = 0.8
 TIME_COLUMNS = ["dep_time", "arr_time", "dep_hour", "arr_hour"]
 
 
-def _model_rows(spark: SparkSession, root: str) -> DataFrame:
-    return with_row_key(features.model_columns(read_table(spark, root, "loaded_flights")))
+def _labelled_text(spark: SparkSession, root: str) -> DataFrame:
+    return features.labelled(features.model_columns(read_table(spark, root, "loaded_flights")))
 
 
 def labelled_sample(spark: SparkSession, root: str, fraction: float = TRAINING_SAMPLE) -> DataFrame:
     """Labelled model rows (text as stored, ``row_key`` kept), sampled with seed 42."""
-    rows = features.labelled(_model_rows(spark, root))
-    return sampling.keyed_sample(rows, fraction, [ROW_KEY], salt="sample")
+    return sampling.sampled_rows(_labelled_text(spark, root), fraction)
 
 
 def feature_extraction(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
@@ -65,7 +64,8 @@ def feature_cleaning(spark: SparkSession, root: str, work_dir: str | None = None
 
 
 def _cleaned_labelled(spark: SparkSession, root: str) -> DataFrame:
-    return features.labelled(features.cast_delays(_model_rows(spark, root)))
+    """Labelled rows with a key for draws; nothing else is shuffled to number them."""
+    return features.cast_delays(with_row_key(_labelled_text(spark, root)).drop("number"))
 
 
 def _time_rows(spark: SparkSession, root: str) -> DataFrame:
@@ -76,8 +76,8 @@ def time_feature_extraction(spark: SparkSession, root: str, work_dir: str | None
     """Stage three: labelled cleaned rows with scheduled clock text and hours (UTC)."""
     use_utc(spark)
     run = work_dir or new_run_dir(spark, "time_features")
-    snap = write_snapshot(_time_rows(spark, root), f"{run}/model_features_time")
-    return snap.select(*MODEL_COLUMNS, *TIME_COLUMNS)
+    timed = features.with_clock_features(features.cast_delays(_labelled_text(spark, root)))
+    return write_snapshot(timed, f"{run}/model_features_time").select(*MODEL_COLUMNS, *TIME_COLUMNS)
 
 
 def downsample_large(
@@ -214,6 +214,34 @@ def weekly_model_retrain(
     return result
 
 
+def route_aware_retrain(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    settings: model.BoosterSettings = model.BoosterSettings(),
+) -> DataFrame:
+    """Fit the delay model with and without each route's earlier delays, and compare both on the same test rows.
+
+    Both are saved once both are fitted, so a run that fails leaves the pair before in use.
+    """
+    use_utc(spark)
+    run = work_dir or new_run_dir(spark, "route_aware_retrain")
+    typed = typed_from_gold_text(read_table(spark, root, "loaded_flights"))
+    rows = write_snapshot(features.with_route_delays(_time_rows(spark, root), typed), f"{run}/model_features_route")
+    split = sampling.with_split(rows, [ROW_KEY], TRAIN_FRACTION).persist()
+    train, test = (split.where(F.col("split") == side) for side in ("train", "test"))
+    inputs = {"plain": [], "route": features.ROUTE_DELAYS}
+    fitted = {name: model.fit_delay_model(train, settings, delays) for name, delays in inputs.items()}
+    sizes = split.agg(F.count_if(F.col("split") == "train").alias("n_train"), F.count("lag_mean_delay").alias("with_history"))
+    reports = [model.evaluate(unit, test).crossJoin(sizes).withColumn("model", F.lit(name)) for name, unit in fitted.items()]
+    both = reports[0].union(reports[1]).select("model", "n_train", F.col("n").alias("n_test"), "with_history", "rmse", "mae", "r2")
+    result = write_snapshot(both, f"{run}/metrics")
+    for name, unit in fitted.items():
+        encoding.save_model(unit, model_path(spark, root, f"route_aware_retrain_{name}", f"{work_dir}/{name}" if work_dir else None))
+    split.unpersist()
+    return result
+
+
 def route_lag_delay(spark: SparkSession, root: str, gap_days: int = 9) -> DataFrame:
     """Per route and day, the mean arrival delay of the latest day at least ``gap_days`` back."""
     use_utc(spark)

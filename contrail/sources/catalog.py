@@ -7,7 +7,7 @@ draws that must not depend on how a table is stored.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 ROW_KEY = "row_key"
@@ -22,13 +22,19 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(root, name))
 
 
-def with_row_key(rows: DataFrame) -> DataFrame:
-    """Add ``row_key``: a hash of the row's values and of its number among equal rows.
+def content_key(rows: DataFrame) -> Column:
+    """A hash of a row's values, equal for equal rows."""
+    return F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in rows.columns])
+
+
+def with_row_key(rows: DataFrame, content: str | None = None) -> DataFrame:
+    """Add ``number``, a row's number among equal rows, and ``row_key``, a hash of that and its values.
 
     The keys are the same however the rows are split into files and tasks, and
-    equal rows still have keys of their own.
+    equal rows still have keys of their own.  Numbering moves every row, so
+    leave out what is not needed first.  ``content`` names a column that already
+    holds the ``content_key``, and is dropped.
     """
-    content = F.xxhash64(*[F.coalesce(F.col(c).cast("string"), F.lit("\0")) for c in rows.columns])
-    hashed = rows.withColumn(ROW_KEY, content)
+    hashed = rows.withColumn(ROW_KEY, F.col(content) if content else content_key(rows)).drop(*([content] if content else []))
     number = F.row_number().over(Window.partitionBy(ROW_KEY).orderBy(ROW_KEY))
-    return hashed.withColumn("number", number).withColumn(ROW_KEY, F.xxhash64(ROW_KEY, "number")).drop("number")
+    return hashed.withColumn("number", number).withColumn(ROW_KEY, F.xxhash64(ROW_KEY, "number"))

@@ -110,3 +110,44 @@ def test_gold_columns_come_from_the_loaded_flights(spark, sf0001, work):
     assert [r.col_name for r in ingest.gold_describe(spark, sf0001).collect()] == TYPED_FLIGHT.fieldNames()
     with pytest.raises(AnalysisException):
         ingest.gold_describe(spark, work)
+
+
+def test_route_aware_model_is_compared_on_the_same_rows(spark, sf0001, work):
+    from contrail.operators.model import BoosterSettings
+
+    plain, route = training.route_aware_retrain(spark, sf0001, work_dir=work, settings=BoosterSettings(trees=3, depth=3)).orderBy("model").collect()
+    n = training.time_feature_extraction(spark, sf0001, work_dir=f"{work}/rows").count()
+    assert (plain.model, route.model) == ("plain", "route")
+    assert plain[1:4] == route[1:4] and plain.n_train + plain.n_test == n
+    assert 0 < route.with_history < n and route.mae <= route.rmse and plain.mae <= plain.rmse
+    rows = spark.read.parquet(f"{work}/model_features_route")
+    for name in ("plain", "route"):
+        assert encoding.load_model(f"{work}/{name}/delay_model").transform(rows).count() == n
+
+
+def test_route_delays_know_nothing_later(spark):
+    """Each flight's inputs equal a plain loop over flights at least nine days earlier."""
+    import datetime as dt
+    import random
+
+    from contrail.operators import features
+
+    draw, first = random.Random(1), dt.date(2026, 1, 1)
+    flights = [(draw.choice(["A", "B", "None"]), "C", str(first + dt.timedelta(draw.randrange(40))), float(draw.randrange(90))) for _ in range(400)]
+    rows = spark.createDataFrame([(k, *f) for k, f in enumerate(flights)], "id int, dep_airport string, arr_airport string, flight_date string, arr_delay double")
+    typed = rows.selectExpr("nullif(dep_airport, 'None') AS dept_airport_iata", "arr_airport AS arr_airport_iata", "date(flight_date) AS flight_date", "arr_delay")
+    got = {r.id: (r.lag_mean_delay, r.rolling_mean_delay) for r in features.with_route_delays(rows, typed).collect()}
+    mean = lambda delays: sum(delays) / len(delays) if delays else None
+    for k, (dep, _, day, _) in enumerate(flights):
+        age = [((dt.date.fromisoformat(day) - dt.date.fromisoformat(d)).days, delay) for other, _, d, delay in flights if other == dep != "None"]
+        last = min((days for days, _ in age if days >= 9), default=None)
+        want = mean([x for days, x in age if days == last]), mean([x for days, x in age if 9 <= days <= 15])
+        assert got[k] == pytest.approx(want)
+
+
+def test_sample_moves_only_what_it_may_keep(spark, sf0001):
+    """The label filter and the draw come before the exchange that numbers equal rows."""
+    plan = training.labelled_sample(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Window") == 1
+    below = plan[plan.index("Window") :]
+    assert "least(" in below and "arr_delay" in below[below.index("Filter") :].split("\n")[0]
