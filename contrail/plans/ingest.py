@@ -16,11 +16,13 @@ from pyspark.sql import functions as F
 
 from contrail.operators.dashboard import busiest_cities
 from contrail.operators.flatten import RECORD_KEYS, silver_rows, typed_from_gold_text, typed_from_records
+from contrail.operators.pages import utc_date
 from contrail.operators.reports import refresh_effect, rows_per_date
 from contrail.schemas import PARTITION_COLUMNS, TYPED_FLIGHT
 from contrail.session import new_run_dir, use_utc
 from contrail.sources.catalog import read_table, table_path
 from contrail.sources.gold import GoldTable, write_snapshot
+from contrail.sources.silver import TARGET_BYTES, file_report, merge_small_files, read_silver_files, silver_files
 from contrail.streaming.landing import (
     bronze_stream,
     city_counts_stream,
@@ -30,7 +32,9 @@ from contrail.streaming.landing import (
     land_history_pages,
     land_schedule_records,
     read_bronze,
+    replace_batch,
 )
+from contrail.streaming.recent import busiest_by_hour, count_recent_hours, hourly_counts, land_new_pages
 from contrail.streaming.topics import Topic, dataset_pattern, read_topic
 from contrail.streaming.updates import keep_flight_state, land_pages, partition_progress, read_flight_state
 
@@ -246,3 +250,37 @@ def late_rows_refresh_effect(spark: SparkSession, root: str, work_dir: str | Non
     before = write_snapshot(rows_per_date(gold.read()), f"{run}/rows_before")
     gold.refresh(late)
     return refresh_effect(before, rows_per_date(gold.read()), late)
+
+
+def silver_compaction(spark: SparkSession, root: str, target: int = TARGET_BYTES, work_dir: str | None = None) -> DataFrame:
+    """Silver rows and the file that holds each, after merging what one batch per landing day has left."""
+    use_utc(spark)
+    run = work_dir or new_run_dir(spark, "silver_compaction")
+    silver = f"{run}/silver"
+    records = read_table(spark, root, "flight_records").withColumn("landed_on", utc_date("landed_at"))
+    for number, r in enumerate(records.select("landed_on").distinct().orderBy("landed_on").collect()):
+        replace_batch(silver_rows(records.where(F.col("landed_on") == r.landed_on)), number, f"{silver}/landed", PARTITION_COLUMNS)
+    before = write_snapshot(file_report(silver_files(spark, silver)), f"{run}/files_before")
+    merge_small_files(spark, silver, target)
+    files = silver_files(spark, silver)
+    after = write_snapshot(file_report(files), f"{run}/files_after")
+    for when, report in (("before", before), ("after", after)):
+        log.info("silver files and bytes %s merging: %s", when, report.agg(F.sum("files"), F.sum("bytes")).first())
+    return read_silver_files(spark, files)
+
+
+def busiest_cities_moving_day(spark: SparkSession, root: str, k: int = 10, work_dir: str | None = None) -> DataFrame:
+    """For every hour, the busiest departure cities of the 24 hours before it, counted as pages arrive."""
+    use_utc(spark)
+    run = work_dir or new_run_dir(spark, "moving_day")
+    count_recent_hours(read_topic(spark, _topic(root, "flight_messages")), f"{run}/hourly", f"{run}/checkpoints/hourly")
+    return busiest_by_hour(hourly_counts(spark, f"{run}/hourly"), k)
+
+
+def stream_landing_without_repeats(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """History pages as landed, without those that a retry had sent shortly before."""
+    use_utc(spark)
+    run = work_dir or new_run_dir(spark, "new_pages")
+    messages = read_topic(spark, _topic(root, "flight_messages"))
+    land_new_pages(messages, f"{run}/pages", f"{run}/bronze/history", f"{run}/checkpoints/pages")
+    return spark.read.schema("value string, records int").parquet(f"{run}/pages").select("value", "records")

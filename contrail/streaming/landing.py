@@ -42,11 +42,12 @@ def run_to_end(query: StreamingQuery) -> StreamingQuery:
 
 
 def for_each_batch(
-    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, name: str
+    stream: DataFrame, write: Callable[[DataFrame, int], None], checkpoint: str, name: str, mode: str = "append"
 ) -> StreamingQuery:
     """Hand each batch of a stream and its number to ``write`` until none is left."""
     query = (
-        stream.writeStream.foreachBatch(write)
+        stream.writeStream.outputMode(mode)
+        .foreachBatch(write)
         .option("checkpointLocation", checkpoint)
         .queryName(name)
         .trigger(availableNow=True)
