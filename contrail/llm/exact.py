@@ -46,11 +46,10 @@ class DigestIndex:
         ).checkpoint()
         best = F.min(F.struct(-F.col("chars"), F.col("doc_id").isNull(), F.col("doc_id").alias("id")))
         groups = rows.groupBy("text_sha256").agg(best["id"].alias("keep_id"), F.count("*").alias("group_size"))
-        new = groups.select("text_sha256", "keep_id")
-        if self.spark.catalog.tableExists(self.table):
-            known = self.spark.table(self.table).hint("merge")
-            new = new.join(known, "text_sha256", "left_anti")
-        self._append(new)
+        if not self.spark.catalog.tableExists(self.table):
+            self._append(groups.select("text_sha256", "keep_id").limit(0))
+        known = self.spark.table(self.table).hint("merge")
+        self._append(groups.select("text_sha256", "keep_id").join(known, "text_sha256", "left_anti"))
         keepers = self.spark.table(self.table).join(groups.drop("keep_id"), "text_sha256")
         return rows.join(keepers, "text_sha256").select(
             "doc_id",

@@ -36,11 +36,12 @@ def document_shards(spark: SparkSession, root: str) -> DataFrame:
     return sharding.place(_table(spark, root, "documents").select("doc_id", "source"), F.col("doc_id"), SHARDS)
 
 
-def copies_by_index(spark: SparkSession, documents: DataFrame) -> DataFrame:
-    """``DigestIndex.add`` with an index that serves this run only."""
-    index = exact.DigestIndex(spark, f"digests_{uuid.uuid4().hex}")
+def copies_by_index(spark: SparkSession, documents: DataFrame, table: str | None = None) -> DataFrame:
+    """Exact copies by the digest index ``table``, which later runs go on with, or by one for this run only."""
+    index = exact.DigestIndex(spark, table or f"digests_{uuid.uuid4().hex}")
     found = index.add(documents).checkpoint()
-    index.drop()
+    if not table:
+        index.drop()
     return found
 
 

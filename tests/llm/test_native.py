@@ -131,3 +131,19 @@ def test_index_remembers_earlier_batches(spark, documents):
     assert index.add(documents([]).limit(0)).count() == 0
     assert spark.table(index.table).count() == 3
     index.drop()
+
+
+def test_pipeline_goes_on_with_an_index(spark, documents):
+    """A second run with old and new documents adds only new digests and keeps no text twice."""
+    import corpus_pipeline
+
+    table = f"digests_{uuid.uuid4().hex}"
+    spark.conf.set("spark.contrail.digests", table)
+    try:
+        step = lambda rows: {r.doc_id for r in corpus_pipeline.drop_exact_copies(spark, documents(rows), "").collect()}
+        assert step([(1, "a b", "s"), (2, "ab", "s"), (3, "c", "s")]) == {1, 3}
+        assert step([(4, "a  b", "s"), (5, "d", "s")]) == {5}
+        assert spark.table(table).count() == 3
+    finally:
+        spark.conf.unset("spark.contrail.digests")
+        exact.DigestIndex(spark, table).drop()

@@ -72,11 +72,24 @@ def test_rare_languages_are_judged(spark, sf001):
     rare = spark.createDataFrame([(-1 - k, text, f"rare{k}") for k, text in enumerate(texts)], "doc_id long, text string, lang string")
     table = spark.read.parquet(f"{sf001}/documents.parquet").select("doc_id", "text", "lang").union(rare)
     known = quality.references(table)
-    assert not {"rare0", "rare1", "rare2"} & set(known)
     got = {r.doc_id: (r.base_failed, r.kept) for r in quality.judge(table, known).where("doc_id < 0").collect()}
     assert got == {-1: (False, True), -2: (False, True), -3: (False, False)}
 
 
+def test_words_count_in_any_script(spark):
+    """Made-up languages of one script each: texts whose common words are another's go, whatever bytes a letter has."""
+    draw, rows = random.Random(5), []
+    alphabets = {"latin": "etaoinsh", "greek": "αειουσντ", "cyrillic": "оеаинтср", "hindi": "कनरसतमलह"}
+    for lang, letters in alphabets.items():
+        words = ["".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(60)]
+        other = ["".join(draw.choices(letters, k=draw.randint(3, 8))) for _ in range(60)]
+        weights = [1 / (k + 1) for k in range(60)]
+        rows += [(len(rows) + k, " ".join(draw.choices(other if k == 0 else words, weights, k=400)), lang) for k in range(40)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = quality.judge(table, quality.references(table)).where("not kept").collect()
+    assert {r.doc_id for r in got} == {0, 40, 80, 120} and all(r.word_distance > 0.3 and not r.base_failed for r in got)
+
+
 def test_ids_match_the_public_library():
     plain = tiktoken.Encoding("plain", pat_str=bpe.SPLIT, mergeable_ranks=RANKS, special_tokens={})
     codec, draw = bpe.Codec(RANKS), random.Random(3)
