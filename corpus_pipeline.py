@@ -23,8 +23,12 @@ def drop_low_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each text."""
-    found = queries.copies_by_index(spark, docs)
+    """One document of each text.
+
+    ``spark.contrail.digests`` may name a table that keeps the digests between
+    runs; texts that an earlier run has kept are then left out.
+    """
+    found = queries.copies_by_index(spark, docs, spark.conf.get("spark.contrail.digests", None))
     return by_document(docs, found.where("kept"), keep_repeats=False).select(*docs.columns)
 
 
