@@ -13,6 +13,9 @@ such string.
    passage, the contexts' texts meet.  A suffix array over them and the tree of
    its common-prefix intervals give the groups of equal strings with all their
    occurrences, and each occurrence loses what it shares with an earlier one.
+   A phrase that stands everywhere between other words would bring all its
+   contexts to one task, so beyond ``BUSY`` they are cut into their 50-byte
+   strings, which are dealt by their own hash.
 3. Blocks apply what they are told.
 
 The text is dealt out once, by block, and every step uses that exchange again.
@@ -33,8 +36,8 @@ from contrail.llm.text import _BYTE, byte_views, mixed_bits
 LENGTH, GRAM = 50, 20
 SIDE = LENGTH - GRAM
 CONTEXT = GRAM + 2 * SIDE
-#: Documents in a block, about.
-BLOCK_ROWS = 2000
+#: Bytes of text in a block, about, and contexts of one gram that one task compares.
+BLOCK_BYTES, BUSY = 6 << 20, 100_000
 
 _PIECE = 1 << 20
 _BASE = 0x9E3779B97F4A7C15
@@ -127,7 +130,7 @@ def _table(rows: list[tuple], schema: str) -> pa.Table:
 
 
 REPORT = "part int, block int, grams binary, contexts binary, docs binary"
-ORDERS = "block int, known binary, known_docs binary, wanted binary"
+ORDERS = "block int, known binary, known_docs binary, wanted binary, busy binary"
 TEXTS = "part int, block int, contexts binary, docs binary, lefts binary, rights binary, bytes binary"
 SPANS = "block int, contexts binary, froms binary, untils binary"
 RESULT = "doc_id long, n_bytes long, n_removed long, n_spans long, kept_sha256 string, kept string"
@@ -150,26 +153,35 @@ def _blocks_of(table: pa.Table, sizes: Iterator[int]) -> np.ndarray:
     return np.repeat(np.array(table["block"].to_pylist(), np.int64), list(sizes))
 
 
-def _orders(table: pa.Table) -> pa.Table:
-    """Tell each block which of its contexts an earlier document has, and which texts to send."""
-    grams, contexts = _unpack(table["grams"], 6), _unpack(table["contexts"], 7)
-    docs = _unpack(table["docs"], 8).view(np.int64)
-    blocks = _blocks_of(table, (len(v.as_py()) // 6 for v in table["grams"]))
-    order = np.lexsort((docs, contexts, grams))
-    grams, contexts, docs, blocks = grams[order], contexts[order], docs[order], blocks[order]
-    new_gram = np.diff(grams, prepend=~grams[:1]) != 0
-    new_context = new_gram | (np.diff(contexts, prepend=~contexts[:1]) != 0)
-    first = np.flatnonzero(new_context)[np.cumsum(new_context) - 1]
-    known = docs > docs[first]
-    variety = np.add.reduceat(new_context.astype(np.int64), np.flatnonzero(new_gram))
-    wanted = new_context & (variety[np.cumsum(new_gram) - 1] > 1)
-    told = np.flatnonzero(known | wanted)
-    told = told[np.argsort(blocks[told], kind="stable")]
-    rows = []
-    for block, s in _slices(blocks[told]):
-        k, w = told[s][known[told[s]]], told[s][wanted[told[s]]]
-        rows.append((block, _pack(contexts[k], 7), _pack(docs[first[k]], 8), _pack(contexts[w], 7)))
-    return _table(rows, ORDERS)
+def _orders(most: int):
+    """Tell each block which of its contexts an earlier document has, and which texts to send.
+
+    Texts around grams with more than ``most`` contexts are to be sent in strings.
+    """
+
+    def orders(table: pa.Table) -> pa.Table:
+        grams, contexts = _unpack(table["grams"], 6), _unpack(table["contexts"], 7)
+        docs = _unpack(table["docs"], 8).view(np.int64)
+        blocks = _blocks_of(table, (len(v.as_py()) // 6 for v in table["grams"]))
+        order = np.lexsort((docs, contexts, grams))
+        grams, contexts, docs, blocks = grams[order], contexts[order], docs[order], blocks[order]
+        new_gram = np.diff(grams, prepend=~grams[:1]) != 0
+        new_context = new_gram | (np.diff(contexts, prepend=~contexts[:1]) != 0)
+        first = np.flatnonzero(new_context)[np.cumsum(new_context) - 1]
+        known = docs > docs[first]
+        variety = np.add.reduceat(new_context.astype(np.int64), np.flatnonzero(new_gram))
+        variety = variety[np.cumsum(new_gram) - 1]
+        wanted = new_context & (variety > 1)
+        told = np.flatnonzero(known | wanted)
+        told = told[np.argsort(blocks[told], kind="stable")]
+        rows = []
+        for block, s in _slices(blocks[told]):
+            k, w = told[s][known[told[s]]], told[s][wanted[told[s]]]
+            busy = w[variety[w] > most]
+            rows.append((block, _pack(contexts[k], 7), _pack(docs[first[k]], 8), _pack(contexts[w], 7), _pack(contexts[busy], 7)))
+        return _table(rows, ORDERS)
+
+    return orders
 
 
 def _send_texts(parts: int):
@@ -190,13 +202,24 @@ def _send_texts(parts: int):
             inside = (places >= 0) & (places < len(texts[k]))
             out[s] = np.where(inside, texts[k][places.clip(0, len(texts[k]) - 1)], 0)
             rights[s] = np.minimum(len(texts[k]) - at[first[s]], LENGTH)
-        part = (grams[first] % np.uint64(parts)).astype(np.int64)
-        order, block = np.argsort(part, kind="stable"), table["block"][0].as_py()
-        rows = []
-        for p, s in _slices(part[order]):
-            k = order[s]
-            numbers = (_pack(contexts[first[k]], 7), _pack(docs[first[k]], 8), _pack(lefts[k], 1), _pack(rights[k], 1))
-            rows.append((p, block, *numbers, out[k].tobytes()))
+        rows, block = [], table["block"][0].as_py()
+
+        def put(which: np.ndarray, keys: np.ndarray, texts: np.ndarray, lefts: np.ndarray, rights: np.ndarray) -> None:
+            part = (keys % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            for p, s in _slices(part[order]):
+                k = order[s]
+                numbers = (_pack(contexts[which[k]], 7), _pack(docs[which[k]], 8), _pack(lefts[k], 1), _pack(rights[k], 1))
+                rows.append((p, block, *numbers, texts[k].tobytes()))
+
+        busy = np.isin(contexts[first], _unpack(orders["busy"], 7))
+        put(first[~busy], grams[first[~busy]], out[~busy], lefts[~busy], rights[~busy])
+        for left in range(SIDE + 1) if busy.any() else ():
+            whole = np.flatnonzero(busy & (lefts >= left) & (rights >= LENGTH - left))
+            alone = np.zeros((len(whole), CONTEXT), np.uint8)
+            alone[:, SIDE - left :][:, :LENGTH] = out[whole, SIDE - left :][:, :LENGTH]
+            keys = mixed_bits((_BYTE[alone[:, SIDE - left :][:, :LENGTH]] * _POWERS[:LENGTH]).sum(axis=1))
+            put(first[whole], keys, alone, np.full(len(whole), left), np.full(len(whole), LENGTH - left))
         return _table(rows, TEXTS)
 
     return send
@@ -312,14 +335,14 @@ def remove_repeats(documents: DataFrame) -> DataFrame:
     Rows that repeat an id take nothing from each other.  Other columns are
     ignored.
     """
-    parts = documents.count() // BLOCK_ROWS + 1
+    parts = (documents.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // BLOCK_BYTES + 1
     place = F.coalesce(F.col("doc_id").cast("long"), F.lit((1 << 63) - 1))
     block = F.pmod(F.xxhash64("doc_id", F.length("text")), F.lit(parts)).cast("int")
     texts = documents.select(block.alias("block"), F.col("doc_id").cast("long"), place.alias("place"), F.coalesce("text", F.lit("")).alias("text"))
     by_block = texts.groupBy("block")
-    orders = by_block.applyInArrow(_report(parts), REPORT).groupBy("part").applyInArrow(_orders, ORDERS)
+    orders = by_block.applyInArrow(_report(parts), REPORT).groupBy("part").applyInArrow(_orders(BUSY), ORDERS)
     sent = by_block.cogroup(orders.groupBy("block")).applyInArrow(_send_texts(parts), TEXTS)
     spans = sent.groupBy("part").applyInArrow(_find_spans, SPANS)
-    told = orders.drop("wanted").unionByName(spans, allowMissingColumns=True)
+    told = orders.drop("wanted", "busy").unionByName(spans, allowMissingColumns=True)
     told = told.select("block", *[F.coalesce(c, F.lit(b"")).alias(c) for c in told.columns[1:]])
     return by_block.cogroup(told.groupBy("block")).applyInArrow(_remove, RESULT)

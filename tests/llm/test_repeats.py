@@ -6,6 +6,7 @@ import hashlib
 import random
 
 import numpy as np
+import pytest
 
 from contrail.llm import queries, repeats
 
@@ -36,20 +37,35 @@ def test_removal_matches_all_strings(spark, sf001):
     assert sorted(map(tuple, queries.repeated_passages(spark, sf001).collect())) == brute_force(rows)
 
 
-def test_close_repeats(spark, documents, monkeypatch):
+@pytest.mark.parametrize("busy", [repeats.BUSY, 5, 1])
+def test_close_repeats(spark, documents, monkeypatch, busy):
     """Few letters, so strings repeat at any distance, at both ends of texts and within one."""
     draw = random.Random(2)
     passages = ["".join(draw.choices("ab", k=draw.randint(45, 90))) for _ in range(12)] + ["é" * 40, "a" * 200, "\0" * 60]
     rows = [(k, "".join(draw.choices([*passages, "x", "yz", "b"], k=draw.randint(0, 7))), "a") for k in draw.sample(range(10_000), 300)]
     rows += [(20_000, None, "a"), (20_001, "short", "a")]
-    monkeypatch.setattr(repeats, "BLOCK_ROWS", 40)
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 5000)
+    monkeypatch.setattr(repeats, "BUSY", busy)
     got = repeats.remove_repeats(documents(rows).selectExpr("*", "1 as block", "2 as place")).drop("kept")
     assert sorted(map(tuple, got.collect())) == brute_force([r[:2] for r in rows])
 
 
+def test_a_phrase_everywhere_spreads_over_all_tasks(spark, documents, monkeypatch):
+    """A phrase between ever different words, at times with the same neighbours: its strings are dealt, not its contexts."""
+    draw, phrase = random.Random(9), "all rights are reserved by their owners"
+    word = lambda: "".join(draw.choices("abcdefghij", k=12))
+    near = [word() for _ in range(30)]
+    rows = [(k, f"{word()} {draw.choice([word(), *near])} {phrase} {draw.choice([word(), *near])} {word()}", "a") for k in range(900)]
+    monkeypatch.setattr(repeats, "BLOCK_BYTES", 4000)
+    monkeypatch.setattr(repeats, "BUSY", 50)
+    got = repeats.remove_repeats(documents(rows)).drop("kept").collect()
+    assert sorted(map(tuple, got)) == brute_force([r[:2] for r in rows]) and any(r.n_removed for r in got)
+
+
 def test_odd_tables(spark, documents, odd):
     assert repeats.remove_repeats(documents([]).limit(0)).count() == 0
-    assert queries.repeated_passages(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
+    rows = spark.read.parquet(f"{odd}/documents.parquet").select("doc_id", "text").collect()
+    assert sorted(map(tuple, queries.repeated_passages(spark, odd).collect())) == brute_force(rows)
     twice = documents([(1, "q" * 60, "a"), (1, "q" * 60, "a"), (None, "q" * 60, "a")])
     assert sorted((r.n_removed, r.kept) for r in repeats.remove_repeats(twice).collect()) == [(0, "q" * 60)] * 2 + [(60, "")]
 
