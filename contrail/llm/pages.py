@@ -39,6 +39,7 @@ ASIDE_WORDS = set(
     "footer masthead menu modal nav navbar navigation newsletter notice popup promo promotion related share sharing sidebar social "
     "sponsor sponsored subscribe toolbar widget".split()
 )
+HEADINGS = {f"h{k}" for k in range(1, 7)}
 #: Elements that end an open paragraph.
 ENDS_P = set("address article aside blockquote div dl fieldset footer form h1 h2 h3 h4 h5 h6 header hr main nav ol p pre section table ul".split())
 
@@ -53,7 +54,7 @@ AROUND, OTHERS = 0.5, 0.75
 
 
 class _Blocks(HTMLParser):
-    """Parts a page into blocks of text: (node, whether in an article, text, markup within, hints).
+    """Parts a page into blocks of text: (node, whether in an article, text, markup within, hints, whether a heading).
 
     Hints are those of all elements around the block: for each element, its
     hinting names and whether it lies outside of any article.
@@ -61,7 +62,7 @@ class _Blocks(HTMLParser):
 
     def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[tuple[int, bool, str, int, tuple]] = []
+        self.blocks: list[tuple[int, bool, str, int, tuple, bool]] = []
         self.has_article = False
         self.text: list[str] = []
         self.style = xxhash.xxh3_64()
@@ -73,9 +74,9 @@ class _Blocks(HTMLParser):
 
     def _end_block(self) -> None:
         text = " ".join("".join(self.text).split())
-        _, node, aside, article, hints = self.open[-1]
+        tag, node, aside, article, hints = self.open[-1]
         if text and not aside:
-            self.blocks.append((node, article, text, self.style.intdigest() >> 1, hints))
+            self.blocks.append((node, article, text, self.style.intdigest() >> 1, hints, tag in HEADINGS))
         self.text, self.style = [], xxhash.xxh3_64()
 
     def _close(self, tag: str) -> None:
@@ -133,7 +134,7 @@ def _tree_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         out: list[tuple] = []
         for host, html in zip(batch["host"].to_pylist(), batch["html"]):
             shown: dict = {}
-            for node, _, text, style, _ in _Blocks(html.as_py() or "").blocks:
+            for node, _, text, style, _, _ in _Blocks(html.as_py() or "").blocks:
                 texts, styles = shown.setdefault(node, (xxhash.xxh3_64(), xxhash.xxh3_64()))
                 texts.update(text + "\n")
                 styles.update(style.to_bytes(8))
@@ -159,29 +160,32 @@ def node_importance(pages: DataFrame) -> DataFrame:
 
 
 def _without_asides(page: _Blocks, importance: dict, least: float) -> list[tuple]:
-    """The blocks (node, whether in an article, text) of a page that no hint speaks against."""
+    """The blocks (node, whether in an article, text, whether a heading) of a page that no hint speaks against."""
     total, under = 0, Counter()
-    for node, article, text, _, hints in page.blocks:
+    for node, article, text, _, hints, _ in page.blocks:
         if article == page.has_article and importance.get(node, UNKNOWN) >= least:
             total += len(text)
             for name in set().union(*hints):
                 under[name] += len(text)
     void = {name for name, size in under.items() if size > total * (AROUND if page.has_article and name[1] else OTHERS)}
-    return [(node, article, text) for node, article, text, _, hints in page.blocks if not any(void.isdisjoint(names) for names in hints)]
+    return [(node, article, text, heading) for node, article, text, _, hints, heading in page.blocks if not any(void.isdisjoint(names) for names in hints)]
 
 
 def _main_text(page: _Blocks, importance: dict, least: float) -> str:
     """The blocks of a page that matter, given the importance of its site's nodes."""
     blocks = _without_asides(page, importance, least)
     sizes = {True: 0, False: 0}
-    for node, article, text in blocks:
+    for node, article, text, _ in blocks:
         if importance.get(node, UNKNOWN) >= least:
             sizes[article] += len(text)
     # An article with less text than the rest is a teaser and says nothing about the rest.
     outside = -ARTICLE if sizes[True] and sizes[True] >= sizes[False] else 0
-    chosen = [text for node, article, text in blocks if importance.get(node, UNKNOWN) + (ARTICLE if article else outside) >= least]
+    matters = [importance.get(node, UNKNOWN) + (ARTICLE if article else outside) >= least for node, article, _, _ in blocks]
+    # A heading belongs to the article's text below it, though other pages may have the same one.
+    told = any(m and b[1] for m, b in zip(matters, blocks))
+    chosen = [text for m, (_, article, text, heading) in zip(matters, blocks) if m or (heading and article and told)]
     # Where a site has only copies of one page, no node differs, and the markup is all there is to go by.
-    return " ".join(chosen or [text for _, article, text in blocks if article])
+    return " ".join(chosen or [text for _, article, text, _ in blocks if article])
 
 
 def main_texts(pages: DataFrame, least_importance: float = 0.5, least_seen: int = 5) -> DataFrame:
@@ -190,7 +194,8 @@ def main_texts(pages: DataFrame, least_importance: float = 0.5, least_seen: int
     A page gives the nodes of at least ``least_importance``, as measured where
     its host has shown them on at least ``least_seen`` pages.  Text in an
     article may have a little less; next to an article that holds most of the
-    page's text, other text needs a little more.  White space within a block
+    page's text, other text needs a little more.  An article keeps its headings,
+    even if every page has the same ones.  White space within a block
     becomes one space, and one space joins the blocks.
 
     One row per input row.  A null or empty page gives an empty text, as does

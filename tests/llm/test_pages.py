@@ -75,6 +75,14 @@ def test_articles_are_weighed(spark):
     assert got == want | {10 + k: f"Story {k}" for k in range(8)} | {20 + k: "The only story" for k in range(8)}
 
 
+def test_recurring_headings_stay(spark):
+    """Made-up reports that share their title and section titles."""
+    page = "<h2>Our site</h2><article><h1>Daily weather report</h1><p>Story {0} unique</p><h2>Summary</h2><p>It was {0}</p></article>"
+    table = spark.createDataFrame([(k, "http://a.org/", page.format(k)) for k in range(10)], PAGE)
+    got = {r.page_id: r.text for r in pages.main_texts(table).collect()}
+    assert got == {k: f"Daily weather report Story {k} unique Summary It was {k}" for k in range(10)}
+
+
 def test_broken_markup_is_read_as_far_as_it_goes(spark):
     """Made-up pages with declarations that no parser knows, deep nesting and a very long text."""
     bodies = ["<![foo[x]]>a story", "<p>a<![ x]> story", "<![CDATA[x]]>a story<![", "<!x>a story<!", "</>a story<a href='",
