@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from contrail.operators import codeshares, flatten, pages, reports, rotations
+from contrail.operators import codeshares, flatten, pages, reports, rotations, summaries
 from contrail.functions.clock import clock_text_hour
 from contrail.operators.pages import parse_schedule_record
 from contrail.session import new_run_dir, shared_dir, use_utc
@@ -149,3 +150,13 @@ def physical_flights(spark: SparkSession, root: str) -> DataFrame:
     """The codes under which each physical flight is sold, with a common id."""
     shared_dir(spark)  # checkpoints need their folder
     return codeshares.physical_flights(read_table(spark, root, "flight_records"))
+
+
+def daily_summaries_merged(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """Delays and aircraft per month and departure airport, from daily summaries that a refresh keeps current."""
+    use_utc(spark)
+    path = f"{work_dir or new_run_dir(spark, 'daily_summaries')}/summaries"
+    summaries.store_summaries(flatten.typed_from_gold_text(read_table(spark, root, "loaded_flights")), path)
+    summaries.store_summaries(flatten.silver_rows(read_table(spark, root, "flight_records")), path)
+    month = F.trunc("flight_date", "month").alias("month_start")
+    return summaries.merged_summaries(summaries.read_summaries(spark, path), month, "dep_airport")

@@ -89,3 +89,39 @@ def test_split_keeps_every_row_once(spark, root):
     cleaned = Counter(tuple(r) for r in training.downsample_large(spark, root).collect())
     assert Counter(tuple(r)[:-1] for r in rows) == cleaned
     assert sum(cleaned.values()) == n
+
+
+def test_merged_summaries_within_their_bounds(spark, root, work):
+    """Against the refreshed gold table: exact counts, delays near their rank, aircraft within a tenth or one."""
+    from contrail.plans import ingest, reports
+
+    exact = {}
+    for r in ingest.gold_table_refresh(spark, root, f"{work}/gold").collect():
+        if r.flight_date and r.dept_airport_iata:
+            n, delays, aircraft = exact.setdefault((r.flight_date.replace(day=1), r.dept_airport_iata), ([], [], set()))
+            n.append(1), delays.append(r.arr_delay), aircraft.add(r.aircraft_reg)
+    got = {(r.month_start, r.dep_airport): r for r in reports.daily_summaries_merged(spark, root, work).collect()}
+    assert set(got) == set(exact)
+    for key, (n, delays, aircraft) in exact.items():
+        row, delays, aircraft = got[key], sorted(d for d in delays if d is not None), len(aircraft - {None})
+        assert (row.flights, row.labelled) == (len(n), len(delays))
+        assert abs(row.aircraft - aircraft) <= max(1, 0.1 * aircraft)
+        for p, v in ((0.5, row.p50), (0.9, row.p90)):
+            ranks = [k + 1 for k, d in enumerate(delays) if d == v]
+            assert (not delays and v is None) or min(abs(k - math.ceil(p * len(delays))) for k in ranks) <= 0.02 * len(delays) + 1
+
+
+def test_a_refresh_rewrites_only_its_own_summaries(spark, sf0001, work):
+    import datetime as dt
+
+    from contrail.operators import flatten, summaries
+
+    flights = flatten.typed_from_gold_text(spark.read.parquet(f"{sf0001}/loaded_flights.parquet")).where("flight_date IS NOT NULL")
+    summaries.store_summaries(flights, f"{work}/summaries")
+    files = lambda: set(spark.read.parquet(f"{work}/summaries").inputFiles())
+    before, day = files(), flights.agg({"flight_date": "max"}).first()[0]
+    summaries.store_summaries(flights.where(flights.flight_date == day), f"{work}/summaries")
+    assert {f for f in before ^ files() if str(day) not in f} == set() and before != files()
+    week = summaries.read_summaries(spark, f"{work}/summaries", day - dt.timedelta(7), day)
+    got = summaries.merged_summaries(week).first()
+    assert got.flights == flights.where((flights.flight_date >= day - dt.timedelta(7)) & flights.dept_airport_iata.isNotNull()).count()
