@@ -14,6 +14,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from contrail.operators.corrections import FLIGHT_NAME, newest_flights, reported_flights, unnamed_reports
 from contrail.operators.dashboard import busiest_cities
 from contrail.operators.flatten import RECORD_KEYS, silver_rows, typed_from_gold_text, typed_from_records
 from contrail.operators.pages import utc_date
@@ -252,6 +253,23 @@ def late_rows_refresh_effect(spark: SparkSession, root: str, work_dir: str | Non
     return refresh_effect(before, rows_per_date(gold.read()), late)
 
 
+def gold_flight_merge(spark: SparkSession, root: str, work_dir: str | None = None) -> DataFrame:
+    """The gold table after merging repeated and corrected flight reports, one batch per day of publishing."""
+    use_utc(spark)
+    run = work_dir or new_run_dir(spark, "flight_merge")
+    gold = _gold_from_loaded(spark, root, run)
+    messages = read_table(spark, root, "flight_updates").withColumn("published_on", utc_date("published_at"))
+    merged = []
+    for number, day in enumerate(messages.select("published_on").distinct().orderBy("published_on").collect()):
+        reports = reported_flights(messages.where(F.col("published_on") == day.published_on)).persist()
+        replace_batch(unnamed_reports(reports), number, f"{run}/quarantine")
+        merged.append((day.published_on, *gold.merge(newest_flights(reports), FLIGHT_NAME)))
+        log.info("merged reports of %s: %d flights added, %d replaced", *merged[-1])
+        reports.unpersist()
+    write_snapshot(spark.createDataFrame(merged, "published_on date, added long, replaced long"), f"{run}/merges")
+    return gold.read()
+
+
 def silver_compaction(spark: SparkSession, root: str, target: int = TARGET_BYTES, work_dir: str | None = None) -> DataFrame:
     """Silver rows and the file that holds each, after merging what one batch per landing day has left."""
     use_utc(spark)

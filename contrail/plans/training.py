@@ -16,18 +16,21 @@ the files or tasks that hold the rows.
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
 import logging
 from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from contrail.operators import encoding, features, model, sampling
+from contrail.functions.text import flight_date_of
+from contrail.operators import encoding, features, model, sampling, target_encoding
 from contrail.operators.flatten import RECORD_KEYS, typed_from_gold_text, typed_from_records
-from contrail.operators.reports import mark_of
-from contrail.schemas import MODEL_COLUMNS
+from contrail.operators.reports import error_metrics, mark_of
+from contrail.schemas import CATEGORY_COLUMNS, MODEL_COLUMNS
 from contrail.session import new_run_dir, shared_dir, use_utc
 from contrail.sources.catalog import ROW_KEY, read_table, with_row_key
 from contrail.sources.gold import write_snapshot
@@ -37,6 +40,9 @@ log = logging.getLogger(__name__)
 TRAINING_SAMPLE = 0.015
 DOWNSAMPLE_THRESHOLD = 100000
 TRAIN_FRACTION = 0.8
+BACKTEST = (
+    "month_start date, n_train long, n_test long, rmse double, mae double, r2 double, baseline_rmse double, baseline_mae double"
+)
 TIME_COLUMNS = ["dep_time", "arr_time", "dep_hour", "arr_hour"]
 
 
@@ -242,6 +248,75 @@ def route_aware_retrain(
     return result
 
 
+def delay_model_backtest(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    settings: model.BoosterSettings = model.BoosterSettings(),
+    gap_days: int = 9,
+) -> DataFrame:
+    """Per month, the errors of a model that knows only flights at least ``gap_days`` before it.
+
+    Forecasts look eight days ahead and history ends the day before, so this is
+    how the model does in use.  Months without earlier flights are left out.
+    The models are not saved; those in use stay.
+    """
+    use_utc(spark)
+    run = work_dir or new_run_dir(spark, "backtest")
+    timed = features.with_clock_features(features.cast_delays(_labelled_text(spark, root)))
+    dated = timed.withColumn("flown_on", flight_date_of("flight_date")).where("flown_on IS NOT NULL")
+    rows = write_snapshot(dated.withColumn("month_start", F.trunc("flown_on", "month")), f"{run}/model_features_time")
+    days = rows.groupBy("month_start").agg(F.min("flown_on").alias("first_day")).orderBy("month_start").collect()
+    known_until = {r.month_start: r.month_start - dt.timedelta(days=gap_days) for r in days}
+    months = [month for month, last in known_until.items() if days[0].first_day <= last]
+
+    def test(month: dt.date) -> DataFrame:
+        train = rows.where(F.col("flown_on") <= F.lit(known_until[month]))
+        later = rows.where(F.col("month_start") == F.lit(month))
+        errors = model.compare_with_mean(model.fit_delay_model(train, settings), train, later)
+        return write_snapshot(errors.select(F.lit(month).alias("month_start"), "*"), f"{run}/errors/{month}")
+
+    reports = model.side_by_side([partial(test, month) for month in months])
+    return reduce(DataFrame.unionByName, reports, spark.createDataFrame([], BACKTEST))
+
+
+def target_encoded_retrain(
+    spark: SparkSession,
+    root: str,
+    work_dir: str | None = None,
+    settings: model.BoosterSettings = model.BoosterSettings(),
+) -> DataFrame:
+    """Fit the delay model on the mean delays of airlines and airports, and compare it with the one-hot model.
+
+    Returns every labelled row with its means, and on test rows both scores.
+    Errors of both models go to the run's ``metrics``; both are saved once both are fitted.
+    """
+    use_utc(spark)
+    run = work_dir or new_run_dir(spark, "target_encoded_retrain")
+    rows = _time_rows(spark, root).withColumns({c: F.expr(encoding.category_key_sql(c)) for c in CATEGORY_COLUMNS})
+    drawn = target_encoding.with_folds(sampling.with_split(rows, [ROW_KEY], TRAIN_FRACTION), ROW_KEY)
+    split = write_snapshot(drawn, f"{run}/model_features_split")
+    train, test = (split.where(F.col("split") == side) for side in ("train", "test"))
+    numbering = target_encoding.number_categories(train)
+    numbered = numbering.transform(train)
+    encoded = write_snapshot(target_encoding.out_of_fold_means(numbered), f"{run}/model_features_means")
+    one_hot, on_means = model.side_by_side(
+        [partial(model.fit_delay_model, train, settings), partial(target_encoding.fit_on_means, encoded, settings)]
+    )
+    fitted = {"one_hot": one_hot, "target": target_encoding.whole_model(numbering, numbered, on_means)}
+    shown = ["split", target_encoding.FOLD, *CATEGORY_COLUMNS, "arr_delay"]
+    means = list(target_encoding.MEANS.values())
+    scored = one_hot.transform(test).select(*test.columns, F.col("prediction").alias("one_hot_score"))
+    scored = fitted["target"].transform(scored).select(*shown, *means, "one_hot_score", F.col("prediction").alias("target_score"))
+    scored = write_snapshot(scored, f"{run}/scores")
+    errors = [error_metrics(scored, "arr_delay", f"{name}_score").withColumn("model", F.lit(name)) for name in fitted]
+    for r in write_snapshot(errors[0].unionByName(errors[1]), f"{run}/metrics").collect():
+        log.info("%s model: rmse %s, mae %s, r2 %s on %d test rows", r.model, r.rmse, r.mae, r.r2, r.n)
+    for name, unit in fitted.items():
+        encoding.save_model(unit, model_path(spark, root, f"target_encoded_retrain_{name}", f"{work_dir}/{name}" if work_dir else None))
+    return encoded.select(*shown, *means).unionByName(scored, allowMissingColumns=True)
+
+
 def route_lag_delay(spark: SparkSession, root: str, gap_days: int = 9) -> DataFrame:
     """Per route and day, the mean arrival delay of the latest day at least ``gap_days`` back."""
     use_utc(spark)

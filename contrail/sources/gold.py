@@ -129,6 +129,23 @@ class GoldTable:
         if self.spark.catalog.tableExists(self.name):
             self.spark.sql(f"ALTER TABLE {self.name} RECOVER PARTITIONS")
 
+    def merge(self, newest: DataFrame, keys: list[str]) -> tuple[int, int]:
+        """Put each row of ``newest`` in the place of all rows with its ``keys``, or add it.
+
+        ``newest`` has one row per key, and ``flight_date`` among the keys.
+        Only the dates that it touches are read and rewritten; rows with a
+        null key stay.  Returns how many keys were added and how many replaced.
+        """
+        newest = newest.select(*TYPED_FLIGHT.fieldNames()).persist()
+        dates = newest.groupBy("flight_date").agg(F.count(F.lit(1)).alias("n")).collect()
+        touched = self.read().where(partition_date().isin([r.flight_date for r in dates]))
+        names = newest.select(*keys)
+        replaced = names.join(touched, keys, "left_semi").count()
+        added = sum(r.n for r in dates) - replaced
+        self.refresh(touched.join(names, keys, "left_anti").unionByName(newest))
+        newest.unpersist()
+        return added, replaced
+
     def describe(self) -> DataFrame:
         """``col_name, data_type, is_partition`` from the catalog's view of the table."""
         self.register()

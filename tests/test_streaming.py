@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 from contrail.operators import pages
 from contrail.schemas import MESSAGE
@@ -94,6 +95,20 @@ def test_flight_state_keeps_the_newest_report_over_restarts(spark, work):
     assert state() == [("landed", 9.0, 5)]
 
 
+def test_flight_state_after_a_stop_between_replacing_and_committing(spark, work):
+    topic, path, ckpt = Topic(path=f"{work}/topic"), f"{work}/state", f"{work}/ckpt"
+    for start, reports in ((0, [("scheduled", 1)]), (10, [("active", 2), ("landed", 3)])):
+        updates(spark, topic.path, start, [reports])
+        keep_flight_state(read_topic(spark, topic), path, ckpt)
+    whole = read_flight_state(spark, path).collect()
+    assert [r.reports for r in whole] == [3] and spark.read.parquet(path).count() == 1
+    for name in ("1", ".1.crc"):
+        os.remove(f"{ckpt}/commits/{name}")
+    spark.createDataFrame([], spark.read.parquet(path).schema).write.mode("overwrite").parquet(path)
+    keep_flight_state(read_topic(spark, topic), path, ckpt)
+    assert read_flight_state(spark, path).collect() == whole
+
+
 def test_a_repeated_batch_replaces_what_it_wrote(spark, work):
     rows = spark.createDataFrame([(1, 5), (2, 5)], "day int, value int")
     for number in (0, 1, 1):
