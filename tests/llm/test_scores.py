@@ -111,6 +111,17 @@ def test_products_are_exact(sides):
     draw = np.random.default_rng(1)
     a, b = draw.integers(-(2**28), 2**28, sides[:2]), draw.integers(-(2**28), 2**28, sides[1:])
     assert np.array_equal(negatives.strassen(a, b), a @ b)
+    for shift in (0, 12):
+        assert np.array_equal(negatives.products(a >> shift, b >> shift), (a >> shift) @ (b >> shift))
+
+
+def test_copies_of_tiles_are_not_broadcast(spark, capsys):
+    """Two small tables become many copies, which a broadcast would collect on the driver."""
+    anchors, others = spark.createDataFrame([(0, 1)], "tile long, id long"), spark.createDataFrame([(0, 1)], "part int, id long")
+    met = negatives._met(anchors, others, 3, 4)
+    met.explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    assert met.count() == 1
 
 
 def plain_negatives(rows, every=100, n=5):
