@@ -134,14 +134,14 @@ def convert_to_silver(
 
     ``nested`` is a streaming DataFrame in the nested flight layout plus
     ``keys``.  Silver is Parquet partitioned by ``year, month, day``; the
-    quarantine holds ``keys, flight_date, reason``.  Each record is read and
-    converted once: the checkpoint remembers the bronze files already read.
+    quarantine holds ``keys, flight_date, reason``.  Each record is converted
+    once: the checkpoint remembers the bronze files already read.  The
+    quarantine reads only the keys and dates again, which takes less than
+    holding whole records in memory.
     """
 
     def write(batch: DataFrame, number: int) -> None:
-        batch.persist()
         _write_silver(batch, number, keys, silver_path, quarantine_path)
-        batch.unpersist()
 
     return for_each_batch(nested, write, checkpoint, "silver")
 

@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from contrail.operators import encoding, forecast
-from contrail.plans import training
+from contrail.plans import ingest, training
 from contrail.schemas import TYPED_FLIGHT
 
 
@@ -151,3 +151,10 @@ def test_sample_moves_only_what_it_may_keep(spark, sf0001):
     assert plan.count("Window") == 1
     below = plan[plan.index("Window") :]
     assert "least(" in below and "arr_delay" in below[below.index("Filter") :].split("\n")[0]
+
+
+def test_silver_does_not_hold_whole_records_in_memory(spark, sf0001, work, monkeypatch):
+    monkeypatch.setattr(type(spark.range(1)), "persist", lambda *_: pytest.fail("records were cached"))
+    records = spark.read.parquet(f"{sf0001}/flight_records.parquet").count()
+    silver = ingest.silver_flatten_history(spark, sf0001, f"{work}/silver").count()
+    assert silver + ingest.quarantine_bad_records(spark, sf0001, f"{work}/aside").count() == records
