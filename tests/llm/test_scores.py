@@ -93,6 +93,14 @@ def test_divergence_of_all_sources(spark, root):
     assert sorted(map(tuple, queries.source_divergence(spark, root).collect())) == plain_divergence(rows, 30, 50)
 
 
+def test_terms_of_every_character():
+    """Chunks made up of all characters up to U+017F, and bytes that are no text."""
+    chunks = [f"a{chr(c)}B" for c in range(0x180) if chr(c) not in "\t\n\v\f\r "]
+    found = audit._terms([*(c.encode() for c in chunks), b"x\xffy"], None)
+    assert [f.decode().split(" ") for f in found[:-1]] == [re.sub(r"[\x00-\x40\x5B-\x60\x7B-\x7F]", " ", c).split(" ") for c in chunks]
+    assert found[-1].decode() == "x\ufffdy"
+
+
 def test_divergence_over_many_pieces(spark, documents, monkeypatch):
     """Words that share chunks, in texts that are cut into small pieces, and sources without words."""
     draw = random.Random(6)
