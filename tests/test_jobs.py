@@ -9,7 +9,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
 from contrail.operators import encoding, forecast
-from contrail.plans import ingest, training
+from contrail.plans import ingest, reports, training
 from contrail.schemas import TYPED_FLIGHT
 
 
@@ -158,3 +158,11 @@ def test_silver_does_not_hold_whole_records_in_memory(spark, sf0001, work, monke
     records = spark.read.parquet(f"{sf0001}/flight_records.parquet").count()
     silver = ingest.silver_flatten_history(spark, sf0001, f"{work}/silver").count()
     assert silver + ingest.quarantine_bad_records(spark, sf0001, f"{work}/aside").count() == records
+
+
+def test_published_text_is_small_and_whole(spark, sf0001, work):
+    pages = [r.value for r in reports.publish_history_pages(spark, sf0001, work_dir=work).collect()]
+    text = f"{work}/history_topic_text"
+    assert sorted(r.value for r in spark.read.text(text).collect()) == sorted(pages)
+    stored = spark.read.format("binaryFile").load(text).agg(F.sum("length")).first()[0]
+    assert stored < sum(map(len, pages)) / 4
