@@ -276,8 +276,12 @@ def silver_compaction(spark: SparkSession, root: str, target: int = TARGET_BYTES
     run = work_dir or new_run_dir(spark, "silver_compaction")
     silver = f"{run}/silver"
     records = read_table(spark, root, "flight_records").withColumn("landed_on", utc_date("landed_at"))
+    # Parted by landing day once, so that a batch reads only its own records.
+    silver_rows(records, ["landed_on"]).write.partitionBy("landed_on").parquet(f"{run}/by_landing_day")
+    landed = spark.read.schema(f"{TYPED_FLIGHT.toDDL()}, landed_on date").parquet(f"{run}/by_landing_day")
     for number, r in enumerate(records.select("landed_on").distinct().orderBy("landed_on").collect()):
-        replace_batch(silver_rows(records.where(F.col("landed_on") == r.landed_on)), number, f"{silver}/landed", PARTITION_COLUMNS)
+        day = landed.where(F.col("landed_on") == r.landed_on).drop("landed_on")
+        replace_batch(day, number, f"{silver}/landed", PARTITION_COLUMNS)
     before = write_snapshot(file_report(silver_files(spark, silver)), f"{run}/files_before")
     merge_small_files(spark, silver, target)
     files = silver_files(spark, silver)

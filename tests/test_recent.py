@@ -37,6 +37,13 @@ def test_merged_silver_keeps_every_row(spark, sf0001, work, target):
     assert {r.path for r in silver.silver_files(spark, f"{work}/a/silver").collect()} == paths
 
 
+def test_a_silver_batch_reads_only_its_own_landing_day(spark, sf0001, work, monkeypatch):
+    read = []
+    monkeypatch.setattr(ingest, "replace_batch", lambda rows, *_: read.append(set(rows.inputFiles())))
+    ingest.silver_compaction(spark, sf0001, work_dir=work)
+    assert len(read) > 1 and sum(map(len, read)) == len(set().union(*read))
+
+
 def test_a_merge_that_fails_changes_nothing(spark, sf0001, work, monkeypatch):
     from contrail.operators.flatten import silver_rows
     from contrail.schemas import PARTITION_COLUMNS
