@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import threading
 
 import pytest
 from pyspark.errors import AnalysisException
@@ -160,6 +161,18 @@ def test_silver_does_not_hold_whole_records_in_memory(spark, sf0001, work, monke
     assert silver + ingest.quarantine_bad_records(spark, sf0001, f"{work}/aside").count() == records
 
 
+def test_compared_models_are_fitted_at_the_same_time(spark, sf0001, work, monkeypatch):
+    both = threading.Barrier(2, timeout=60)
+
+    def fit(*_):
+        both.wait()
+        raise InterruptedError("both have started")
+
+    monkeypatch.setattr(training.model, "fit_delay_model", fit)
+    with pytest.raises(InterruptedError):
+        training.route_aware_retrain(spark, sf0001, work_dir=work)
+
+
 def test_published_text_is_small_and_whole(spark, sf0001, work):
     pages = [r.value for r in reports.publish_history_pages(spark, sf0001, work_dir=work).collect()]
     text = f"{work}/history_topic_text"
