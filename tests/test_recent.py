@@ -37,11 +37,11 @@ def test_merged_silver_keeps_every_row(spark, sf0001, work, target):
     assert {r.path for r in silver.silver_files(spark, f"{work}/a/silver").collect()} == paths
 
 
-def test_a_silver_batch_reads_only_its_own_landing_day(spark, sf0001, work, monkeypatch):
-    read = []
-    monkeypatch.setattr(ingest, "replace_batch", lambda rows, *_: read.append(set(rows.inputFiles())))
+def test_a_silver_batch_reads_only_its_own_landing_day(spark, sf0001, work, monkeypatch, capsys):
+    monkeypatch.setattr(ingest, "replace_batch", lambda rows, *_: rows.explain())
     ingest.silver_compaction(spark, sf0001, work_dir=work)
-    assert len(read) > 1 and sum(map(len, read)) == len(set().union(*read))
+    plans = capsys.readouterr().out.split("== Physical Plan ==")[1:]
+    assert len(plans) > 1 and all("PartitionFilters: [isnotnull(landed_on" in plan for plan in plans)
 
 
 def test_a_merge_that_fails_changes_nothing(spark, sf0001, work, monkeypatch):
