@@ -9,7 +9,7 @@ from collections import defaultdict
 
 import pytest
 
-from contrail.operators import encoding
+from contrail.operators import encoding, target_encoding
 from contrail.operators.corrections import FLIGHT_NAME, newest_flights, reported_flights, unnamed_reports
 from contrail.operators.model import BoosterSettings
 from contrail.plans import ingest, training
@@ -70,6 +70,21 @@ def test_no_row_sees_its_own_delay(spark, sf0001, work):
     assert sorted(r.prediction for r in again) == pytest.approx(sorted(r.target_score for r in rows if r.split == "test"))
 
 
+def test_mean_delays_are_found_without_a_search(spark):
+    """A search through all categories for each row would take longer the more airports there are."""
+    rows = spark.range(400).selectExpr("'a' || id % 40 AS airline", "'b' AS dep_airport", "'c' || id % 3 AS arr_airport", "id % 7 - 2.5D AS arr_delay")
+    numbering = target_encoding.number_categories(rows)
+    means = target_encoding.mean_encoder(numbering.transform(rows))
+    asked = spark.createDataFrame([("A7", "b", "c0"), ("new", None, "c2")], "airline string, dep_airport string, arr_airport string")
+    found = means.transform(numbering.transform(asked))
+    delay = lambda *ids: mean([k % 7 - 2.5 for k in ids])
+    overall = delay(*range(400))
+    want = [(delay(*range(7, 400, 40)), overall, delay(*range(0, 400, 3))), (overall, overall, delay(*range(2, 400, 3)))]
+    for r, values in zip(found.collect(), want, strict=True):
+        assert (r.airline_enc, r.dep_enc, r.arr_enc) == pytest.approx(values)
+    assert "map(keys" not in found._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_a_report_takes_the_place_of_its_flight(spark, work):
     def reports(*flights):
         """Made-up pages of one record each, published one hour after another."""
